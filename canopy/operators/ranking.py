@@ -29,15 +29,15 @@ def numbered_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     keys = [F.col(g).asc_nulls_first() for g in groups] + order_cols
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = (ranged.withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    chunks = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = tagged.join(chunks, [tagged["_part"] == chunks["_part"]]
+    tagged = (ranged.withColumn("__rk_part", F.spark_partition_id())
+              .withColumn("__rk_pos", F.monotonically_increasing_id()))
+    chunks = tagged.groupBy("__rk_part", *groups).agg(F.count(F.lit(1)).alias("__rk_n"), F.min("__rk_pos").alias("__rk_first"))
+    earlier = Window.partitionBy(*groups).orderBy("__rk_part").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("__rk_before", F.coalesce(F.sum("__rk_n").over(earlier), F.lit(0)))
+    joined = tagged.join(chunks, [tagged["__rk_part"] == chunks["__rk_part"]]
                          + [tagged[g].eqNullSafe(chunks[g]) for g in groups], "inner")
-    out = joined.select(tagged["*"], (chunks["_before"] + tagged["_pos"] - chunks["_first"] + 1).cast("int").alias(name))
-    return out.drop("_part", "_pos")
+    out = joined.select(tagged["*"], (chunks["__rk_before"] + tagged["__rk_pos"] - chunks["__rk_first"] + 1).cast("int").alias(name))
+    return out.drop("__rk_part", "__rk_pos")
 
 
 def value_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
