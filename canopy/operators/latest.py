@@ -78,3 +78,14 @@ def newest_measured_metrics(metric_history: DataFrame) -> DataFrame:
     """The newest metrics row per contract among rows that carry a survival."""
     df = with_code(metric_history).filter(F.col("contract_code").isNotNull() & F.col("survival").isNotNull())
     return latest_rows(df, ["contract_code"], metric_ordering())
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on key columns where null keys match each other (a null cohort is a group of its own)."""
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_rk_{k}"]) for k in keys]
+    out = left.join(r, cond, how)
+    if how in ("full", "outer", "full_outer", "right"):
+        for k in keys:
+            out = out.withColumn(k, F.coalesce(left[k], F.col(f"_rk_{k}")))
+    return out.drop(*[f"_rk_{k}" for k in keys])

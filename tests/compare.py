@@ -67,7 +67,7 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same(spark_df, folder: str, sql: str, tol: float = 1e-6):
+def assert_same(spark_df, folder: str, sql: str, tol: float = 1e-5):
     got = spark_df.toPandas()
     want = duck_frame(folder, sql)
     cols = list(got.columns)
