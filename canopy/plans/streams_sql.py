@@ -1,0 +1,15 @@
+"""SQL statements of what the streaming jobs return once the whole stream is consumed."""
+
+from canopy.plans.sql_parts import CURRENT_CONTRACTS, code
+
+STREAM_CURRENT_METRICS_SQL = f"""
+SELECT contract_code, inventory_year, inventory_date, survival, total_trees, load_seq FROM (
+  SELECT {code('contract_code')} AS contract_code, inventory_year, inventory_date, survival, total_trees, load_seq,
+    row_number() OVER (PARTITION BY {code('contract_code')} ORDER BY inventory_year IS NOT NULL DESC,
+      coalesce(inventory_year, 0) DESC, coalesce(inventory_date, DATE '1900-01-01') DESC, load_seq ASC) AS rn
+  FROM metric_history WHERE {code('contract_code')} IS NOT NULL) WHERE rn = 1
+"""
+
+STREAM_CONTRACT_LOADS_SQL = f"""
+SELECT contract_code, status, trees_contract, planted, loaded_at FROM ({CURRENT_CONTRACTS})
+"""
