@@ -265,3 +265,25 @@ SELECT v.seq,
   v.py AS etp_year, v.py + 10 AS harvest_year, coalesce(v.st, 'Pending') AS status
 FROM v LEFT JOIN pos USING (seq) LEFT JOIN top ON top.region = v.region LEFT JOIN newf USING (seq)
 """
+
+ATTACH_FARMER_CONTRACTS_SQL = f"""
+WITH r AS (SELECT seq, {trim('farmer_number')} AS farmer_number, {code('contract_code')} AS contract_code,
+             representative, phone, email, address, shipping_address, contract_name
+           FROM onboarding_requests WHERE {ready()}),
+l AS (SELECT * FROM r WHERE coalesce(farmer_number, '') <> '' AND contract_code IS NOT NULL),
+present AS ({FARMER_LINKS}),
+n AS (SELECT farmer_number, contract_code, min(seq) AS first FROM l
+      WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.farmer_number = l.farmer_number AND p.contract_code = l.contract_code)
+      GROUP BY 1, 2),
+added AS (SELECT farmer_number, list(contract_code ORDER BY first) AS codes FROM n GROUP BY 1),
+existing AS (SELECT f.farmer_number, f.representative, f.phone, f.email, f.address, f.shipping_address, f.contract_name,
+               list_concat(coalesce(f.contract_codes, []::VARCHAR[]), coalesce(a.codes, []::VARCHAR[])) AS contract_codes
+             FROM farmer_records f LEFT JOIN added a ON a.farmer_number = {trim('f.farmer_number')}),
+newf AS (SELECT l.farmer_number, arg_min(representative, seq) AS representative, arg_min(phone, seq) AS phone,
+           arg_min(email, seq) AS email, arg_min(address, seq) AS address, arg_min(shipping_address, seq) AS shipping_address,
+           arg_min(contract_name, seq) AS contract_name
+         FROM l WHERE l.farmer_number NOT IN (SELECT {trim('farmer_number')} FROM farmer_records) GROUP BY 1)
+SELECT * FROM existing
+UNION ALL
+SELECT newf.*, added.codes AS contract_codes FROM newf JOIN added USING (farmer_number)
+"""

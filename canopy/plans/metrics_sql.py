@@ -1,6 +1,6 @@
 """SQL statements of what the metrics jobs return, for tests on small data."""
 
-from canopy.plans.sql_parts import CURRENT_CONTRACTS, CURRENT_SURVIVAL, SURVEY_TREES, code, label, r1, r2
+from canopy.plans.sql_parts import CURRENT_CONTRACTS, CURRENT_SURVIVAL, SURVEY_TREES, code, label, r1, r2, trim
 
 CONTRACT_METRICS_SQL = f"""
 WITH t AS ({SURVEY_TREES}),
@@ -99,3 +99,53 @@ SELECT contract_code, survival_value, trees_value, source_label, source_year, no
   least(greatest(CASE WHEN pct THEN x / 100 WHEN x > 1 THEN x / 100 ELSE x END, 0.0), 1.0) AS survival_fraction
 FROM n
 """
+
+# Value columns of the metrics history, with the text ones (first usable value must be non-blank).
+METRIC_VALUE_COLUMNS = ("planting_year", "planting_date", "tree_age", "total_trees", "survival", "mortality", "dbh_mean",
+                        "dbh_std", "noncom_dbh_count", "tht_mean", "tht_std", "mht_mean", "mht_std", "doyle_bf_mean",
+                        "doyle_bf_std", "doyle_bf_total", "mht_pct_of_target", "dbh_pct_of_target", "projected_dbh",
+                        "projected_doyle_bf", "rel_path", "pkid", "progress", "type_of_metric")
+METRIC_TEXT_COLUMNS = ("tree_age", "rel_path", "pkid", "progress", "type_of_metric")
+
+
+def _first_usable(c: str) -> str:
+    cond = f"coalesce({trim(c)}, '') <> ''" if c in METRIC_TEXT_COLUMNS else f"{c} IS NOT NULL"
+    return f"arg_min({c}, load_seq) FILTER (WHERE {cond}) AS {c}"
+
+
+FUSE_DUPLICATE_ROWS_SQL = f"""
+WITH f AS (
+  SELECT {code('contract_code')} AS contract_code, inventory_year, inventory_date,
+    {", ".join(_first_usable(c) for c in METRIC_VALUE_COLUMNS if c not in ("pkid", "progress"))},
+    min(load_seq) AS load_seq
+  FROM metric_history GROUP BY 1, 2, 3)
+SELECT *, contract_code || ' ' || coalesce(CAST(inventory_year AS VARCHAR), '') AS pkid,
+  CASE WHEN total_trees IS NOT NULL AND survival IS NOT NULL THEN 'OK' ELSE 'error' END AS progress
+FROM f
+"""
+
+CURRENT_METRICS_SQL = f"""
+WITH m AS (SELECT * REPLACE ({code('contract_code')} AS contract_code) FROM metric_history
+           WHERE {code('contract_code')} IS NOT NULL),
+c AS ({CURRENT_CONTRACTS}),
+r AS (SELECT m.*, CAST(row_number() OVER (PARTITION BY contract_code ORDER BY inventory_year DESC NULLS LAST,
+        inventory_date DESC NULLS LAST, load_seq DESC) AS INTEGER) AS rn FROM m)
+SELECT r.*, c.status FROM r LEFT JOIN c USING (contract_code)
+UNION ALL BY NAME
+SELECT c.contract_code, CAST(1 AS INTEGER) AS rn, c.status FROM c WHERE contract_code NOT IN (SELECT contract_code FROM m)
+"""
+
+ENRICH_METRICS_SQL = f"""
+WITH c AS ({CURRENT_CONTRACTS}),
+j AS (SELECT m.* EXCLUDE (planting_year, planting_date, tree_age, type_of_metric)
+        REPLACE ({code('m.contract_code')} AS contract_code), c.planting_year, c.planting_date
+      FROM metric_history m LEFT JOIN c ON c.contract_code = {code('m.contract_code')}),
+a AS (SELECT *, (year(inventory_date) - year(planting_date)) * 12 + (month(inventory_date) - month(planting_date))
+        + (day(inventory_date) - day(planting_date)) / 30.44 AS mo FROM j),
+l AS (SELECT *, floor(mo / 12) AS y, round_even(mo - 12 * floor(mo / 12), 0) AS tw FROM a)
+SELECT * EXCLUDE (mo, y, tw),
+  coalesce(CAST(CAST(CASE WHEN tw >= 12 THEN y + 1 ELSE y END AS BIGINT) AS VARCHAR) || ' '
+    || CAST(CAST(CASE WHEN tw >= 12 THEN tw - 12 ELSE tw END AS BIGINT) AS VARCHAR) || '/12', 'pending') AS tree_age,
+  'inventory' AS type_of_metric
+FROM l
+"""
