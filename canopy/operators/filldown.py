@@ -6,13 +6,17 @@ would sort the file in one task; a very large file (or a file loaded many
 times) would then dominate the job. Instead the rows are cut into fixed-size
 buckets of the order column:
 
-1. within a bucket, a window gives the last value up to the row (and the first
-   value from the row on, for back-fill);
-2. a per-bucket aggregate gives the bucket's last and first values, and a
-   window over those small summaries carries values across buckets;
+1. within a bucket, a running window gives the last value up to the row, and
+   a whole-bucket frame gives the bucket's first value (for back-fill);
+2. the windowed rows, already clustered and sorted by (group, bucket), are
+   reduced to one summary row per bucket, and a window over those small
+   summaries carries values across buckets, forwards and backwards;
 3. the summaries are joined back on (group, bucket).
 
-Each task sorts at most one bucket, and the carry step sees one row per bucket.
+Each task sorts at most one bucket, the rows are shuffled once (the summary
+branch reuses that shuffle), and the carry step sees one row per bucket. Every
+frame is a running or whole-partition frame, so the cost is linear in the
+rows of a bucket.
 """
 
 from __future__ import annotations
@@ -33,39 +37,40 @@ def fill_down(df: DataFrame, group: str, order: str, columns: Sequence[str],
     below. ``order`` must be unique within a group.
     """
     columns = list(columns)
-    b = "_fill_bucket"
-    rows = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_rows)))
+    # The group is wrapped in a struct: a struct is never null, so the join
+    # below infers no filter and both branches share one shuffle of the rows.
+    g, b = "_fill_group", "_fill_bucket"
+    rows = (df.withColumn(g, F.struct(F.col(group).alias("k")))
+            .withColumn(b, F.floor(F.col(order) / F.lit(bucket_rows))))
 
-    up = Window.partitionBy(group, b).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = Window.partitionBy(group, b).orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    local = rows
-    for c in columns:
-        local = local.withColumn(f"_up_{c}", F.last(c, ignorenulls=True).over(up))
-        if backfill:
-            local = local.withColumn(f"_down_{c}", F.first(c, ignorenulls=True).over(down))
+    in_bucket = Window.partitionBy(g, b).orderBy(order)
+    up = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    exprs = [F.last(c, ignorenulls=True).over(up).alias(f"_up_{c}") for c in columns]
+    if backfill:
+        exprs += [F.first(c, ignorenulls=True).over(whole).alias(f"_head_{c}") for c in columns]
+    local = rows.select("*", *exprs)
 
-    aggs = []
-    for c in columns:
-        present = F.when(F.col(c).isNotNull(), F.col(order))
-        aggs.append(F.max_by(F.col(c), present).alias(f"_last_{c}"))
-        if backfill:
-            aggs.append(F.min_by(F.col(c), present).alias(f"_first_{c}"))
-    summary = rows.groupBy(group, b).agg(*aggs)
-    before = Window.partitionBy(group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(group).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
+    # The bucket's last non-null value is the running value at its last row;
+    # its first non-null value is the same on every row of the bucket.
+    aggs = [F.max_by(F.col(f"_up_{c}"), F.col(order)).alias(f"_last_{c}") for c in columns]
+    if backfill:
+        aggs += [F.first(f"_head_{c}").alias(f"_first_{c}") for c in columns]
+    summary = local.groupBy(g, b).agg(*aggs)
+    before = Window.partitionBy(g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(g).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        group, b,
+        g, b,
         *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns],
-        *([F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_ahead_{c}") for c in columns]
+        *([F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_ahead_{c}") for c in columns]
           if backfill else []),
     )
 
-    joined = local.join(carry, [group, b], "left")
+    joined = local.join(carry, [g, b], "left")
     for c in columns:
         parts = [F.col(c), F.col(f"_up_{c}"), F.col(f"_carry_{c}")]
         if backfill:
-            parts += [F.col(f"_down_{c}"), F.col(f"_ahead_{c}")]
+            parts += [F.col(f"_head_{c}"), F.col(f"_ahead_{c}")]
         joined = joined.withColumn(c, F.coalesce(*parts))
-    helper = [x for x in joined.columns if x.startswith("_up_") or x.startswith("_down_")
-              or x.startswith("_carry_") or x.startswith("_ahead_")]
-    return joined.drop(b, *helper)
+    helper = [x for x in joined.columns if x.startswith(("_up_", "_head_", "_carry_", "_ahead_"))]
+    return joined.drop(g, b, *helper)

@@ -172,7 +172,7 @@ def inventory_metrics(tree_records: DataFrame, catalog_entries: DataFrame, contr
     from canopy.plans.survey import unique_rows
     trees = survey_trees(tree_records, catalog_entries)
     metrics = contract_metrics_from_trees(trees)
-    rows = unique_rows(tree_records).select(
+    rows = unique_rows(tree_records, ["contract_code", "cruise_date"]).select(
         "source_file", "source_row", norm_code("contract_code").alias("contract_code"),
         clean_text("cruise_date").alias("cruise_date"))
     rows = fill_down(rows, "source_file", "source_row", ["contract_code", "cruise_date"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.config import CM_PER_IN, DOYLE_MIN_DBH_IN, FT_PER_M, IN_PER_CM, LABEL_COLUMNS
+from canopy.config import CM_PER_IN, DOYLE_MIN_DBH_IN, FT_PER_M, IN_PER_CM, LABEL_COLUMNS, MEASURE_COLUMNS
 from canopy.functions.dates import parse_cruise_date
 from canopy.functions.domain import canonical_code, region_from_code
 from canopy.functions.numbers import int_part, is_plain_number, parse_measure
@@ -28,15 +28,28 @@ from canopy.sources.tables import Tables
 
 ROW_KEY = ["source_file", "source_row"]
 HEADER_FIELDS = ["stand", "plot", "plot_coordinate", "permanent_plot", "contract_code", "farmer_name", "cruise_date"]
+# Columns the typed tree rows carry (contact and note fields are left out).
+TREE_COLUMNS = ["source_unit", "contract_code", "cruise_date", "stand", "plot", "tree_number",
+                "defect_ht", "dbh", "tht", "merch_ht", *LABEL_COLUMNS]
 FILLED_FIELDS = ["stand", "plot", "plot_coordinate", "permanent_plot", "short_note", "status",
                  "contract_code", "farmer_name", "cruise_date"]
 
 
 # ---------------------------------------------------------------- shared steps
 
-def unique_rows(tree_records: DataFrame) -> DataFrame:
-    """One row per (source_file, source_row); rows sharing it are copies."""
-    return tree_records.dropDuplicates(ROW_KEY)
+def unique_rows(tree_records: DataFrame, columns=None) -> DataFrame:
+    """One row per (source_file, source_row), keeping the key and ``columns`` (default: all).
+
+    Rows sharing that key are whole copies (a file loaded twice), so a
+    ``distinct`` over the key and any other columns keeps exactly one. It runs
+    as a hash aggregate with a map-side partial step, so the copies of a file
+    are collapsed before the shuffle; projecting first keeps the scan to the
+    columns a job reads.
+    """
+    if columns is None:
+        return tree_records.distinct()
+    wanted = list(ROW_KEY) + [c for c in columns if c not in ROW_KEY]
+    return tree_records.select(*wanted).distinct()
 
 
 def imperial_measures(df: DataFrame, dbh_per_in: float | None = None) -> DataFrame:
@@ -69,7 +82,7 @@ def survey_trees(tree_records: DataFrame, catalog_entries: DataFrame, fill_plot:
     the year from the file name; measures in inches and feet; dead/alive
     weights from the status catalog; Doyle volume.
     """
-    rows = unique_rows(tree_records).withColumn("contract_code", norm_code("contract_code"))
+    rows = unique_rows(tree_records, TREE_COLUMNS).withColumn("contract_code", norm_code("contract_code"))
     fill = ["contract_code"]
     if fill_plot:
         rows = rows.withColumn("plot", clean_text("plot"))
@@ -93,7 +106,7 @@ def drop_blank_rows(tree_records: DataFrame) -> DataFrame:
 
 def fill_down_headers(tree_records: DataFrame) -> DataFrame:
     """Plot-level fields filled from the rows above (else below) within each file."""
-    rows = unique_rows(tree_records)
+    rows = unique_rows(tree_records, list(dict.fromkeys(HEADER_FIELDS + FILLED_FIELDS)))
     rows = rows.filter(~_all_blank(HEADER_FIELDS))
     rows = rows.select(*ROW_KEY, *[blank_to_null(c).alias(c) for c in FILLED_FIELDS])
     filled = fill_down(rows, "source_file", "source_row", FILLED_FIELDS, backfill=True)
@@ -109,7 +122,7 @@ def _all_blank(columns):
 
 def standardize_units(tree_records: DataFrame) -> DataFrame:
     """Measures in inches and feet, metric rows converted exactly once."""
-    rows = imperial_measures(unique_rows(tree_records), dbh_per_in=IN_PER_CM)
+    rows = imperial_measures(unique_rows(tree_records, ["source_unit", *MEASURE_COLUMNS]), dbh_per_in=IN_PER_CM)
     return rows.select(*ROW_KEY, "dbh_in", "tht_ft", "merch_ht_ft", "defect_ht_ft")
 
 
@@ -121,13 +134,13 @@ def normalize_dates(tree_records: DataFrame) -> DataFrame:
 
 def flag_dead_alive(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFrame:
     """Dead and alive flags of each survey row from the status catalog weights."""
-    rows = unique_rows(tree_records).select(*ROW_KEY, "status")
+    rows = unique_rows(tree_records, ["status"])
     return with_dead_alive(rows, catalog_entries).select(*ROW_KEY, "status", "dead_tree", "alive_tree")
 
 
 def encode_catalogs(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFrame:
     """Catalog ids of the seven label columns, in the language of the row's country."""
-    rows = unique_rows(tree_records).select(*ROW_KEY, *LABEL_COLUMNS, file_country("source_file").alias("_cc"))
+    rows = unique_rows(tree_records, LABEL_COLUMNS).withColumn("_cc", file_country("source_file"))
     rows = rows.withColumn("_lang", F.when(F.col("_cc") == "US", F.lit("en"))
                            .when(F.col("_cc").isin("CR", "GT", "MX"), F.lit("es")))
     out = with_label_ids(rows, catalog_entries, list(LABEL_COLUMNS), language_col="_lang")
@@ -153,7 +166,7 @@ def extend_catalogs(tree_records: DataFrame, catalog_entries: DataFrame) -> Data
 
 def doyle_volume(tree_records: DataFrame) -> DataFrame:
     """Doyle board-foot volume of each measured survey tree."""
-    rows = imperial_measures(unique_rows(tree_records)).withColumn("doyle_bf", doyle())
+    rows = imperial_measures(unique_rows(tree_records, ["source_unit", *MEASURE_COLUMNS])).withColumn("doyle_bf", doyle())
     return rows.select(*ROW_KEY, "dbh_in", "tht_ft", "doyle_bf")
 
 
@@ -180,7 +193,7 @@ def tree_ids(rows: DataFrame) -> DataFrame:
 
 def assign_tree_ids(tree_records: DataFrame) -> DataFrame:
     """Tree ids from contract, stand, plot and tree number, or the reason none can be built."""
-    rows = unique_rows(tree_records).select(
+    rows = unique_rows(tree_records, ["contract_code", "stand", "plot", "tree_number"]).select(
         *ROW_KEY, *[blank_to_null(c).alias(c) for c in ("contract_code", "stand", "plot")], "tree_number")
     rows = fill_down(rows, "source_file", "source_row", ["contract_code", "stand", "plot"], backfill=True)
     return tree_ids(rows).select(*ROW_KEY, "id", "reject_reason")
@@ -204,7 +217,7 @@ def dead_plot_imputation(rows: DataFrame) -> DataFrame:
 
 def impute_dead_trees(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFrame:
     """Dead plots and the number of stand-in dead rows each one receives."""
-    rows = unique_rows(tree_records).select(
+    rows = unique_rows(tree_records, ["contract_code", "plot", "tree_number", "status"]).select(
         *ROW_KEY, norm_code("contract_code").alias("contract_code"), clean_text("plot").alias("plot"),
         "tree_number", "status")
     rows = fill_down(rows, "source_file", "source_row", ["contract_code", "plot"], backfill=True)
@@ -223,7 +236,7 @@ def derive_regions(contract_loads: DataFrame, tree_records: DataFrame) -> DataFr
 
 def basal_area_volume(tree_records: DataFrame) -> DataFrame:
     """Basal area (m2) and simple stem volume (m3) of each survey tree."""
-    rows = unique_rows(tree_records)
+    rows = unique_rows(tree_records, ["source_unit", "dbh", "tht"])
     unit = F.col("source_unit")
     dbh_cm = F.when(unit == "metric", parse_measure("dbh")).when(unit == "imperial", parse_measure("dbh") * CM_PER_IN)
     tht_m = F.when(unit == "metric", parse_measure("tht")).when(unit == "imperial", parse_measure("tht") / FT_PER_M)
@@ -237,7 +250,7 @@ def clean_tree_records(tree_records: DataFrame, catalog_entries: DataFrame) -> D
     Returns good and rejected rows together; ``reject_reason`` is null for good
     rows and ``imputed_seq`` is 0 for observed trees, 1.. for stand-in copies.
     """
-    rows = unique_rows(tree_records)
+    rows = unique_rows(tree_records, [c for c in tree_records.columns if c != "source_sheet"])
     rows = rows.select(*ROW_KEY, "source_unit", "tree_number", "dbh", "tht", "merch_ht", "defect_ht",
                        *[blank_to_null(c).alias(c) for c in FILLED_FIELDS if c != "status"],
                        blank_to_null("status").alias("status"),
@@ -279,10 +292,21 @@ def union_inventories(tree_records: DataFrame, sheet_cells: DataFrame) -> DataFr
 
 
 def validated_override(validated: DataFrame, raw: DataFrame, key: str = "contract_code") -> DataFrame:
-    """All validated rows plus raw rows of contracts that have no validated row."""
+    """All validated rows plus raw rows of contracts that have no validated row.
+
+    Precedence is per contract, not per tree. Raw columns shared with the
+    validated side are converted to its types (unparsable values become null),
+    and ``tree_id`` falls back to ``id`` where both exist.
+    """
     keys = validated.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     rest = raw.join(keys, raw[key] == keys["_k"], "left_anti")
-    return validated.unionByName(rest, allowMissingColumns=True)
+    types = dict(validated.dtypes)
+    rest = rest.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types and types[c] != t else F.col(c)
+                         for c, t in rest.dtypes])
+    out = validated.unionByName(rest, allowMissingColumns=True)
+    if "tree_id" in out.columns and "id" in out.columns:
+        out = out.withColumn("tree_id", F.coalesce(F.col("tree_id").cast("string"), F.col("id").cast("string")))
+    return out
 
 
 def repair_units(trees: DataFrame) -> DataFrame:
@@ -358,7 +382,7 @@ def select_pending_files(tree_records: DataFrame, metric_history: DataFrame) ->
 
 def cruise_catalog(tree_records: DataFrame) -> DataFrame:
     """One row per contract and cruise date with trees sampled and files."""
-    rows = unique_rows(tree_records).select(
+    rows = unique_rows(tree_records, ["contract_code", "cruise_date", "tree_number", "status"]).select(
         *ROW_KEY, norm_code("contract_code").alias("contract_code"),
         clean_text("cruise_date").alias("cruise_date"), "tree_number", "status")
     rows = fill_down(rows, "source_file", "source_row", ["contract_code", "cruise_date"])
@@ -440,9 +464,8 @@ def repair_units_job(spark: SparkSession, folder: str) -> DataFrame:
 def validated_override_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows with an id are the validated set; the decoded rows are the raw set."""
     t = Tables(spark, folder)
-    clean = clean_tree_records(t.tree_records, t.catalog_entries)
-    validated = clean.filter(F.col("reject_reason").isNull() & (F.col("imputed_seq") == 0)).withColumn(
-        "origin", F.lit("validated"))
+    clean = clean_tree_records(t.tree_records, t.catalog_entries).filter(F.col("imputed_seq") == 0)
+    validated = clean.filter(F.col("reject_reason").isNull()).withColumn("origin", F.lit("validated"))
     raw = (unique_rows(t.tree_records).withColumn("contract_code", norm_code("contract_code"))
            .withColumn("origin", F.lit("raw")))
     return validated_override(validated, raw)
