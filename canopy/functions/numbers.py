@@ -18,7 +18,7 @@ _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 
 def parse_measure(c: str | Column) -> Column:
     """Field measure as a double: trimmed, ',' read as the decimal mark, else null."""
-    s = F.regexp_replace(strip(c), ",", ".")
+    s = F.translate(strip(c), ",", ".")
     return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a value: space, tab and NBSP.
-_EDGE_WS = r"^[ \t\u00A0]+|[ \t\u00A0]+$"
+EDGE_CHARS = " \t\u00A0"
 
 
 def col_(c: str | Column) -> Column:
@@ -19,8 +19,8 @@ def col_(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Trim spaces, tabs and NBSP from both ends."""
-    return F.regexp_replace(col_(c), _EDGE_WS, "")
+    """Trim spaces, tabs and NBSP from both ends (a character-set trim, no regex)."""
+    return F.trim(col_(c), F.lit(EDGE_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, source: DataFrame | None = None,
+                      factor: int = 1) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large
-    input; a dimension that grows past the bound falls back to a shuffle join
+    input. When ``df`` is derived from a stored table with at most ``factor``
+    output rows per input row (a lookup built from a catalog), pass that table
+    as ``source``: counting a plain scan is cheaper than running the derivation
+    twice. A dimension that grows past the bound falls back to a shuffle join
     chosen by adaptive execution.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df if source is None else source
+    limit = max_rows if source is None else max_rows // max(factor, 1)
+    n = probe.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

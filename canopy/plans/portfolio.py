@@ -130,7 +130,8 @@ def stats_text(df: DataFrame, keys: list[str], ratio: str) -> DataFrame:
 def obligations(plan_targets: DataFrame) -> DataFrame:
     """Trees owed per funding cohort (a fixed small dimension)."""
     return bounded_broadcast(plan_targets.filter(F.col("measure") == "series_obligation")
-                             .select(F.col("year").alias("etp_year"), F.col("target_value").alias("series")))
+                             .select(F.col("year").alias("etp_year"), F.col("target_value").alias("series")),
+                             source=plan_targets)
 
 
 # ---------------------------------------------------------------- reports

@@ -22,6 +22,7 @@ from canopy.functions.numbers import int_part, is_plain_number, parse_measure
 from canopy.functions.text import (blank_to_null, clean_text, file_country, file_year, is_blank,
                                    non_blank, norm_code, norm_label, strip)
 from canopy.operators.catalog import label_lookup, with_dead_alive, with_label_ids
+from canopy.operators.dimension import bounded_broadcast
 from canopy.operators.filldown import fill_down
 from canopy.operators.ranking import numbered_within_groups
 from canopy.sources.tables import Tables
@@ -272,15 +273,19 @@ def clean_tree_records(tree_records: DataFrame, catalog_entries: DataFrame) -> D
             "plot", "plot_coordinate", "tree_number", "defect_ht_ft", "dbh_in", "tht_ft", "merch_ht_ft",
             "short_note", *[f"{c}_id" for c in LABEL_COLUMNS], "doyle_bf", "dead_tree", "alive_tree",
             "reject_reason", *ROW_KEY]
-    observed = rows.select(*keep, F.lit(0).alias("imputed_seq"))
-    plots = dead_plot_imputation(rows.withColumn("plot", clean_text("plot")))
-    copies = (observed.filter(F.col("reject_reason").isNull())
-              .join(plots.filter(F.col("copies_added") > 0).select("contract_code", "plot", "copies_added"),
-                    ["contract_code", "plot"], "inner")
-              .filter(F.col("dead_tree") == 1)
-              .withColumn("imputed_seq", F.explode(F.sequence(F.lit(1), F.col("copies_added").cast("int"))))
-              .select(*keep, "imputed_seq"))
-    return observed.unionByName(copies)
+    # Dead plots are found from a small per-plot aggregate; each row of such a
+    # plot is then repeated once per stand-in copy (imputed_seq 1..n) beside
+    # the observed row (imputed_seq 0), so the cleaned rows are built once.
+    rows = rows.withColumn("_plot_key", clean_text("plot"))
+    plots = dead_plot_imputation(rows.select("contract_code", F.col("_plot_key").alias("plot"),
+                                             "tree_number", "dead_tree"))
+    extra = bounded_broadcast(plots.filter(F.col("copies_added") > 0)
+                              .select("contract_code", F.col("plot").alias("_plot_key"), "copies_added"))
+    out = rows.join(extra, ["contract_code", "_plot_key"], "left")
+    copies = F.when(F.col("reject_reason").isNull() & (F.col("dead_tree") == 1),
+                    F.coalesce(F.col("copies_added"), F.lit(0))).otherwise(F.lit(0))
+    out = out.withColumn("imputed_seq", F.explode(F.sequence(F.lit(0), copies.cast("int"))))
+    return out.select(*keep, "imputed_seq")
 
 
 def union_inventories(tree_records: DataFrame, sheet_cells: DataFrame) -> DataFrame:
