@@ -118,7 +118,9 @@ def stats_text(df: DataFrame, keys: list[str], ratio: str) -> DataFrame:
     j = join_on_keys(basic, q, keys)
 
     def pct(c):
-        return F.format_string("%.1f%%", round_half_even(F.col(c) * 100, 1))
+        # Averages differ in the last bits with summation order; settle them
+        # at 9 decimals before the half-even rounding to one decimal.
+        return F.format_string("%.1f%%", round_half_even(F.round(F.col(c) * 100, 9), 1))
 
     text = F.when(F.col("_mean").isNotNull(), F.concat_ws(", ", F.concat(F.lit("mean: "), pct("_mean")),
                                                              F.concat(F.lit("median: "), pct("_median")),
@@ -335,7 +337,9 @@ def survival_stats(contract_loads: DataFrame, metric_history: DataFrame) -> Data
     out = join_on_keys(join_on_keys(basic, med, ["etp_year"]), mode, ["etp_year"])
 
     def pct(c):
-        return F.format_string("%.1f%%", round_half_even(F.col(c) * 100, 1))
+        # Averages differ in the last bits with summation order; settle them
+        # at 9 decimals before the half-even rounding to one decimal.
+        return F.format_string("%.1f%%", round_half_even(F.round(F.col(c) * 100, 9), 1))
 
     return out.select("etp_year", "n", "mean", "median", "mode", "max", "min", (F.col("max") - F.col("min")).alias("range"),
                       F.concat(F.lit("mean: "), pct("mean"), F.lit(", median: "), pct("median")).alias("text"))

@@ -74,7 +74,7 @@ md AS (SELECT etp_year, arg_min(s, (-n, s)) AS mode FROM (SELECT etp_year, s, co
 g AS (SELECT etp_year, count(*) AS n, avg(s) AS mean, quantile_cont(s, 0.5) AS median, max(s) AS max, min(s) AS min
       FROM j GROUP BY 1)
 SELECT g.etp_year, n, mean, median, md.mode, max, min, max - min AS range,
-  'mean: ' || printf('%.1f', {r1('mean * 100')}) || '%, median: ' || printf('%.1f', {r1('median * 100')}) || '%' AS text
+  'mean: ' || printf('%.1f', {r1('round(mean * 100, 9)')}) || '%, median: ' || printf('%.1f', {r1('round(median * 100, 9)')}) || '%' AS text
 FROM g LEFT JOIN md ON md.etp_year IS NOT DISTINCT FROM g.etp_year
 """
 

@@ -2,22 +2,6 @@
 
 from canopy.plans.sql_parts import CURRENT_ALLOCATIONS, CURRENT_CONTRACTS, code
 
-INSERT_IF_ABSENT_SQL = f"""
-WITH r AS (SELECT {code('contract_code')} AS contract_code, inventory_year, inventory_date, load_seq FROM metric_history),
-s AS (SELECT max(load_seq) // 2 AS split FROM r),
-t AS (SELECT r.* FROM r, s WHERE load_seq < split),
-b AS (SELECT * EXCLUDE (rn) FROM (SELECT r.*, row_number() OVER (PARTITION BY contract_code, inventory_year, inventory_date
-        ORDER BY load_seq) AS rn FROM r, s WHERE load_seq >= split) WHERE rn = 1)
-SELECT * FROM t
-UNION ALL
-SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.contract_code IS NOT DISTINCT FROM b.contract_code
-  AND t.inventory_year IS NOT DISTINCT FROM b.inventory_year AND t.inventory_date IS NOT DISTINCT FROM b.inventory_date)
-"""
-
-UPSERT_BY_KEY_SQL = f"""
-SELECT contract_code, etp_type, usa_allocation_pct, contracted_etp, contracted_cop, loaded_at FROM ({CURRENT_ALLOCATIONS})
-"""
-
 LOAD_WITH_HISTORY_SQL = f"""
 SELECT contract_code, status, trees_contract, loaded_at FROM ({CURRENT_CONTRACTS})
 """
