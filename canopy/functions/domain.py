@@ -46,7 +46,8 @@ def survival_fraction(value: str | Column) -> Column:
     body = F.regexp_replace(body, ",", ".")
     num = F.when(body.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), body.try_cast("double"))
     frac = F.when(pct, num / 100).when(num > 1, num / 100).otherwise(num)
-    return F.least(F.greatest(frac, F.lit(0.0)), F.lit(1.0))
+    # greatest/least skip nulls, so guard them to keep unreadable values null.
+    return F.when(frac.isNotNull(), F.least(F.greatest(frac, F.lit(0.0)), F.lit(1.0)))
 
 
 def survival_as_fraction(x: str | Column) -> Column:

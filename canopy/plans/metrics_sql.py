@@ -96,7 +96,8 @@ p AS (SELECT *, ends_with(v, '%') AS pct,
         replace(rtrim(regexp_replace(v, '%$', ''), (' ' || chr(9))), ',', '.') AS body FROM s),
 n AS (SELECT *, CASE WHEN regexp_full_match(body, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(body AS DOUBLE) END AS x FROM p)
 SELECT contract_code, survival_value, trees_value, source_label, source_year, notes,
-  least(greatest(CASE WHEN pct THEN x / 100 WHEN x > 1 THEN x / 100 ELSE x END, 0.0), 1.0) AS survival_fraction
+  CASE WHEN x IS NOT NULL THEN least(greatest(CASE WHEN pct THEN x / 100 WHEN x > 1 THEN x / 100 ELSE x END, 0.0), 1.0) END
+    AS survival_fraction
 FROM n
 """
 

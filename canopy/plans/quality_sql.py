@@ -83,7 +83,8 @@ WITH s AS (SELECT {code('contract_code')} AS contract_code, source_year, trees_v
              {trim('survival_value')} AS v FROM survival_archive),
 p AS (SELECT *, ends_with(v, '%') AS pct, replace(rtrim(regexp_replace(v, '%$', ''), (' ' || chr(9))), ',', '.') AS body FROM s),
 n AS (SELECT *, CASE WHEN regexp_full_match(body, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(body AS DOUBLE) END AS x FROM p),
-f AS (SELECT *, least(greatest(CASE WHEN pct THEN x / 100 WHEN x > 1 THEN x / 100 ELSE x END, 0.0), 1.0) AS archived FROM n)
+f AS (SELECT *, CASE WHEN x IS NOT NULL THEN least(greatest(CASE WHEN pct THEN x / 100 WHEN x > 1 THEN x / 100 ELSE x END,
+  0.0), 1.0) END AS archived FROM n)
 SELECT * FROM f WHERE contract_code IS NOT NULL
 """
 
