@@ -29,7 +29,7 @@ from canopy.functions.text import clean_text, is_blank, norm_label, strip
 from canopy.operators.dimension import bounded_broadcast
 from canopy.operators.latest import current_allocations, current_contracts, join_on_keys, newest_metrics
 from canopy.operators.ranking import grouped_mode, grouped_quantiles
-from canopy.session import run_folder
+from canopy.session import checkpointed, run_folder
 from canopy.sources.tables import Tables
 
 METRIC_ORDER = ["Contracted", "Planted", "Surviving", "Rate"]
@@ -438,7 +438,8 @@ def previous_month(month: _dt.date) -> _dt.date:
 
 
 def build_reports(contract_loads, fund_allocations, metric_history, plan_targets) -> dict[str, DataFrame]:
-    base = monthly_base_table(contract_loads, fund_allocations, metric_history)
+    # Every report reads the base table (one row per contract); write it once.
+    base = checkpointed(monthly_base_table(contract_loads, fund_allocations, metric_history))
     return {"base": base, "trees_by_cohort": trees_by_cohort(base, plan_targets),
             "trees_by_planting_year": trees_by_planting_year(base)}
 
@@ -556,7 +557,7 @@ def monthly_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole monthly job; returns every report cell in one long table."""
     t = Tables(spark, folder)
     ch = _changes(spark, folder)
-    base = ch["base"].cache()
+    base = ch["base"]
     cols = list(COUNTRIES) + ["Total"]
 
     def cells(name, df, year_col, metric_col):

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "canopy",
@@ -57,3 +57,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work area for one run of one job."""
     base = work_area(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where several aggregates read the same expensive rows: the rows are
+    computed once, the lineage is cut (a lost executor re-reads the files
+    instead of recomputing the plan), and no executor memory is held.
+    """
+    work_area(df.sparkSession)
+    return df.checkpoint(eager=True)
