@@ -168,18 +168,11 @@ def inventory_metrics(tree_records: DataFrame, catalog_entries: DataFrame, contr
     distinct cruise date of that contract-year, as the history table expects.
     """
     from canopy.functions.dates import parse_cruise_date
-    from canopy.operators.filldown import fill_down
-    from canopy.plans.survey import unique_rows
-    trees = survey_trees(tree_records, catalog_entries)
+    from canopy.session import checkpointed
+    # One pass of cleaning feeds both the metrics and the cruise dates.
+    trees = checkpointed(survey_trees(tree_records, catalog_entries, fill_date=True))
     metrics = contract_metrics_from_trees(trees)
-    rows = unique_rows(tree_records, ["contract_code", "cruise_date"]).select(
-        "source_file", "source_row", norm_code("contract_code").alias("contract_code"),
-        clean_text("cruise_date").alias("cruise_date"))
-    rows = fill_down(rows, "source_file", "source_row", ["contract_code", "cruise_date"])
-    from canopy.functions.text import file_year
-    dates = (rows.filter(F.col("contract_code").isNotNull())
-             .select("contract_code", file_year("source_file").alias("inventory_year"),
-                     parse_cruise_date("cruise_date").alias("inventory_date"))
+    dates = (trees.select("contract_code", "inventory_year", parse_cruise_date("cruise_date").alias("inventory_date"))
              .filter(F.col("inventory_date").isNotNull()).distinct())
     dated = metrics.join(dates, ["contract_code", "inventory_year"], "left")
     cur = current_contracts(contract_loads).select("contract_code", "planting_year", "planting_date")

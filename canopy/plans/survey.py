@@ -75,11 +75,13 @@ def doyle(dbh_in: str = "dbh_in", tht_ft: str = "tht_ft"):
     return F.when((d >= DOYLE_MIN_DBH_IN) & h.isNotNull(), (d - 4) * (d - 4) * h / 16)
 
 
-def survey_trees(tree_records: DataFrame, catalog_entries: DataFrame, fill_plot: bool = False) -> DataFrame:
+def survey_trees(tree_records: DataFrame, catalog_entries: DataFrame, fill_plot: bool = False,
+                 fill_date: bool = False) -> DataFrame:
     """Typed tree rows shared by the metrics and report jobs.
 
     Rows with a status or tree number, once each; the contract (and, on
-    request, the plot) filled from the last non-blank value above in the file;
+    request, the plot and the cruise date) filled from the last non-blank
+    value above in the file;
     the year from the file name; measures in inches and feet; dead/alive
     weights from the status catalog; Doyle volume.
     """
@@ -88,6 +90,9 @@ def survey_trees(tree_records: DataFrame, catalog_entries: DataFrame, fill_plot:
     if fill_plot:
         rows = rows.withColumn("plot", clean_text("plot"))
         fill.append("plot")
+    if fill_date:
+        rows = rows.withColumn("cruise_date", clean_text("cruise_date"))
+        fill.append("cruise_date")
     rows = fill_down(rows, "source_file", "source_row", fill)
     trees = rows.filter((non_blank("status") | non_blank("tree_number")) & F.col("contract_code").isNotNull())
     trees = trees.withColumn("inventory_year", file_year("source_file"))
