@@ -642,7 +642,8 @@ def onboard_contracts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_farmer_contracts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return attach_farmer_contracts(t.farmer_records, t.onboarding_requests)
+    return attach_farmer_contracts(t.farmer_records, t.onboarding_requests).select(
+        "farmer_number", "representative", "contract_codes")
 
 
 def replay_done_requests_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -287,3 +287,23 @@ SELECT * FROM existing
 UNION ALL
 SELECT newf.*, added.codes AS contract_codes FROM newf JOIN added USING (farmer_number)
 """
+
+ATTACH_FARMER_CONTRACTS_SQL = f"""
+WITH req AS (SELECT seq, {trim('farmer_number')} AS farmer_number, {code('contract_code')} AS contract_code,
+               representative FROM onboarding_requests
+             WHERE lower({trim('change_in_db')}) = 'ready' AND {trim('farmer_number')} <> ''
+               AND {code('contract_code')} IS NOT NULL),
+f AS (SELECT farmer_number, {trim('farmer_number')} AS k, representative,
+        coalesce(contract_codes, CAST([] AS VARCHAR[])) AS codes FROM farmer_records),
+present AS (SELECT DISTINCT k, {code('c')} AS c FROM (SELECT k, unnest(codes) AS c FROM f)),
+links AS (SELECT farmer_number, contract_code, min(seq) AS first FROM req r
+          WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.k = r.farmer_number AND p.c = r.contract_code)
+          GROUP BY 1, 2),
+added AS (SELECT farmer_number, list(contract_code ORDER BY first, contract_code) AS codes FROM links GROUP BY 1),
+fresh AS (SELECT farmer_number, arg_min({{'r': representative}}, seq).r AS representative FROM req
+          WHERE farmer_number NOT IN (SELECT k FROM f) GROUP BY 1)
+SELECT f.farmer_number, f.representative, list_concat(f.codes, coalesce(a.codes, CAST([] AS VARCHAR[]))) AS contract_codes
+FROM f LEFT JOIN added a ON a.farmer_number = f.k
+UNION ALL
+SELECT n.farmer_number, n.representative, a.codes FROM fresh n JOIN added a USING (farmer_number)
+"""

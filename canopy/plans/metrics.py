@@ -266,7 +266,9 @@ def contract_volume_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuse_duplicate_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return fuse_duplicate_rows(Tables(spark, folder).metric_history)
+    return fuse_duplicate_rows(Tables(spark, folder).metric_history).select(
+        "contract_code", "inventory_year", "inventory_date", "total_trees", "survival", "dbh_mean", "tht_mean",
+        "doyle_bf_mean", "pkid", "progress")
 
 
 def latest_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +277,8 @@ def latest_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return current_metrics(t.metric_history, t.contract_loads)
+    return current_metrics(t.metric_history, t.contract_loads).select(
+        "contract_code", "rn", "inventory_year", "inventory_date", "survival", "total_trees", "status", "load_seq")
 
 
 def current_survival_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +292,8 @@ def tree_age_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return enrich_metrics(t.metric_history, t.contract_loads)
+    return enrich_metrics(t.metric_history, t.contract_loads).select(
+        "load_seq", "planting_year", "planting_date", "tree_age", "type_of_metric")
 
 
 def normalize_survival_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,3 +150,46 @@ SELECT * EXCLUDE (mo, y, tw),
   'inventory' AS type_of_metric
 FROM l
 """
+
+CURRENT_METRICS_SQL = f"""
+WITH c AS ({CURRENT_CONTRACTS}),
+m AS (SELECT * REPLACE ({code('contract_code')} AS contract_code) FROM metric_history
+      WHERE {code('contract_code')} IS NOT NULL),
+r AS (SELECT contract_code, CAST(row_number() OVER (PARTITION BY contract_code ORDER BY inventory_year DESC NULLS LAST,
+        inventory_date DESC NULLS LAST, load_seq DESC) AS INTEGER) AS rn,
+        inventory_year, inventory_date, survival, total_trees, load_seq FROM m)
+SELECT r.contract_code, r.rn, r.inventory_year, r.inventory_date, r.survival, r.total_trees, c.status, r.load_seq
+FROM r LEFT JOIN c USING (contract_code)
+UNION ALL
+SELECT c.contract_code, 1, NULL, NULL, NULL, NULL, c.status, NULL FROM c
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.contract_code = c.contract_code)
+"""
+
+ENRICH_METRICS_SQL = f"""
+WITH c AS ({CURRENT_CONTRACTS}),
+j AS (SELECT m.load_seq, c.planting_year, c.planting_date,
+        (year(m.inventory_date) - year(c.planting_date)) * 12 + (month(m.inventory_date) - month(c.planting_date))
+        + (day(m.inventory_date) - day(c.planting_date)) / 30.44 AS mo
+      FROM metric_history m LEFT JOIN c ON c.contract_code = {code('m.contract_code')}),
+l AS (SELECT *, floor(mo / 12) AS y, round_even(mo - 12 * floor(mo / 12), 0) AS tw FROM j)
+SELECT load_seq, planting_year, planting_date,
+  CASE WHEN mo IS NULL THEN 'pending' ELSE
+    CAST(CAST(CASE WHEN tw >= 12 THEN y + 1 ELSE y END AS BIGINT) AS VARCHAR) || ' '
+    || CAST(CAST(CASE WHEN tw >= 12 THEN tw - 12 ELSE tw END AS BIGINT) AS VARCHAR) || '/12' END AS tree_age,
+  'inventory' AS type_of_metric
+FROM l
+"""
+
+FUSE_DUPLICATE_ROWS_SQL = f"""
+WITH m AS (SELECT * REPLACE ({code('contract_code')} AS contract_code) FROM metric_history),
+f AS (SELECT contract_code, inventory_year, inventory_date,
+        arg_min(total_trees, load_seq) FILTER (WHERE total_trees IS NOT NULL) AS total_trees,
+        arg_min(survival, load_seq) FILTER (WHERE survival IS NOT NULL) AS survival,
+        arg_min(dbh_mean, load_seq) FILTER (WHERE dbh_mean IS NOT NULL) AS dbh_mean,
+        arg_min(tht_mean, load_seq) FILTER (WHERE tht_mean IS NOT NULL) AS tht_mean,
+        arg_min(doyle_bf_mean, load_seq) FILTER (WHERE doyle_bf_mean IS NOT NULL) AS doyle_bf_mean
+      FROM m GROUP BY contract_code, inventory_year, inventory_date)
+SELECT *, contract_code || ' ' || coalesce(CAST(inventory_year AS VARCHAR), '') AS pkid,
+  CASE WHEN total_trees IS NOT NULL AND survival IS NOT NULL THEN 'OK' ELSE 'error' END AS progress
+FROM f
+"""
