@@ -58,15 +58,18 @@ def imperial_measures(df: DataFrame, dbh_per_in: float | None = None) -> DataFra
 
     Metric rows are converted once (centimetres divided by 2.54, or multiplied
     by ``dbh_per_in`` when given; metres times 3.28084); imperial rows pass
-    unchanged.
+    unchanged. Each text is parsed once, in its own projection.
     """
+    names = (("dbh", "dbh_in"), ("tht", "tht_ft"), ("merch_ht", "merch_ht_ft"), ("defect_ht", "defect_ht_ft"))
+    parsed = df.select("*", *[parse_measure(src).alias(f"_v_{dst}") for src, dst in names])
     metric = F.col("source_unit") == "metric"
-    dbh = parse_measure("dbh")
-    dbh_conv = dbh * F.lit(dbh_per_in) if dbh_per_in is not None else dbh / F.lit(CM_PER_IN)
-    out = df.withColumn("dbh_in", F.when(metric, dbh_conv).otherwise(dbh))
-    for src, dst in (("tht", "tht_ft"), ("merch_ht", "merch_ht_ft"), ("defect_ht", "defect_ht_ft")):
-        out = out.withColumn(dst, F.when(metric, parse_measure(src) * F.lit(FT_PER_M)).otherwise(parse_measure(src)))
-    return out
+    dbh = F.col("_v_dbh_in")
+    converted = {"dbh_in": dbh * F.lit(dbh_per_in) if dbh_per_in is not None else dbh / F.lit(CM_PER_IN)}
+    for _, dst in names[1:]:
+        converted[dst] = F.col(f"_v_{dst}") * F.lit(FT_PER_M)
+    out = parsed.select(*[c for c in parsed.columns if c not in converted],
+                        *[F.when(metric, converted[dst]).otherwise(F.col(f"_v_{dst}")).alias(dst) for _, dst in names])
+    return out.drop(*[f"_v_{dst}" for _, dst in names])
 
 
 def doyle(dbh_in: str = "dbh_in", tht_ft: str = "tht_ft"):
@@ -182,19 +185,28 @@ def _padded(s, width: int):
 
 
 def tree_ids(rows: DataFrame) -> DataFrame:
-    """Add ``id`` and ``reject_reason`` to rows whose contract, stand and plot are already filled."""
-    contract, plot, tree = norm_code("contract_code"), clean_text("plot"), strip("tree_number")
-    stand = clean_text("stand")
-    reason = (F.when(contract.isNull(), F.lit("no contract"))
-              .when(plot.isNull(), F.lit("no plot"))
-              .when(~is_plain_number(tree), F.lit("tree not numeric")))
-    stand_part = (F.when(stand.isNull(), F.lit(""))
-                  .when(is_plain_number(stand), _padded(int_part(stand).cast("string"), 2))
-                  .otherwise(stand))
-    plot_part = F.concat(_padded(F.regexp_replace(plot, r"[^0-9]", ""), 3), F.regexp_replace(plot, r"[^A-Za-z]", ""))
-    tree_part = _padded(int_part(tree).cast("string"), 3)
-    ident = F.concat(contract, stand_part, plot_part, tree_part)
-    return rows.withColumn("reject_reason", reason).withColumn("id", F.when(reason.isNull(), ident))
+    """Add ``id`` and ``reject_reason`` to rows whose contract, stand and plot are already filled.
+
+    The cleaned parts are projected as columns first and then combined, so
+    each text rule runs once per row rather than once per use.
+    """
+    helper = ["_c", "_p", "_t", "_s", "_t_ok", "_t_int", "_s_ok", "_s_int"]
+    parts = rows.select("*", norm_code("contract_code").alias("_c"), clean_text("plot").alias("_p"),
+                        strip("tree_number").alias("_t"), clean_text("stand").alias("_s"))
+    parts = parts.select("*", is_plain_number("_t").alias("_t_ok"), int_part("_t").cast("string").alias("_t_int"),
+                         is_plain_number("_s").alias("_s_ok"), int_part("_s").cast("string").alias("_s_int"))
+    reason = (F.when(F.col("_c").isNull(), F.lit("no contract"))
+              .when(F.col("_p").isNull(), F.lit("no plot"))
+              .when(~F.col("_t_ok"), F.lit("tree not numeric")))
+    stand_part = (F.when(F.col("_s").isNull(), F.lit(""))
+                  .when(F.col("_s_ok"), _padded(F.col("_s_int"), 2))
+                  .otherwise(F.col("_s")))
+    plot_part = F.concat(_padded(F.regexp_replace("_p", r"[^0-9]", ""), 3), F.regexp_replace("_p", r"[^A-Za-z]", ""))
+    ident = F.concat(F.col("_c"), stand_part, plot_part, _padded(F.col("_t_int"), 3))
+    out = parts.select("*", reason.alias("reject_reason"))
+    out = out.select(*[c for c in out.columns if c not in ("id",)],
+                     F.when(F.col("reject_reason").isNull(), ident).alias("id"))
+    return out.drop(*helper)
 
 
 def assign_tree_ids(tree_records: DataFrame) -> DataFrame:
