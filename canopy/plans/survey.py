@@ -25,6 +25,7 @@ from canopy.operators.catalog import label_lookup, with_dead_alive, with_label_i
 from canopy.operators.dimension import bounded_broadcast
 from canopy.operators.filldown import fill_down
 from canopy.operators.ranking import numbered_within_groups
+from canopy.session import checkpointed
 from canopy.sources.tables import Tables
 
 ROW_KEY = ["source_file", "source_row"]
@@ -293,7 +294,9 @@ def clean_tree_records(tree_records: DataFrame, catalog_entries: DataFrame) -> D
     # Dead plots are found from a small per-plot aggregate; each row of such a
     # plot is then repeated once per stand-in copy (imputed_seq 1..n) beside
     # the observed row (imputed_seq 0), so the cleaned rows are built once.
-    rows = rows.withColumn("_plot_key", clean_text("plot"))
+    # The plot statistics and the final rows both read the cleaned rows: write
+    # them once to the shared checkpoint folder instead of cleaning twice.
+    rows = checkpointed(rows.withColumn("_plot_key", clean_text("plot")))
     plots = dead_plot_imputation(rows.select("contract_code", F.col("_plot_key").alias("plot"),
                                              "tree_number", "dead_tree"))
     extra = bounded_broadcast(plots.filter(F.col("copies_added") > 0)
