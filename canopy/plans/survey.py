@@ -275,8 +275,9 @@ def clean_tree_records(tree_records: DataFrame, catalog_entries: DataFrame) -> D
                        blank_to_null("status").alias("status"),
                        *[c for c in LABEL_COLUMNS if c not in ("status", "permanent_plot")])
     rows = rows.withColumn("contract_code", norm_code("contract_code"))
-    rows = fill_down(rows, "source_file", "source_row", FILLED_FIELDS, backfill=True)
+    # Blank rows go before the fill-down, so they cannot inherit a plot and status.
     rows = rows.filter(~(is_blank("plot") & is_blank("tree_number") & is_blank("status")))
+    rows = fill_down(rows, "source_file", "source_row", FILLED_FIELDS, backfill=True)
     rows = (rows.withColumn("country", file_country("source_file"))
             .withColumn("inventory_year", file_year("source_file"))
             .withColumn("cruise_date", parse_cruise_date("cruise_date")))

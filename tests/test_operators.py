@@ -222,3 +222,17 @@ def test_odd_rows_give_one_metrics_row_per_contract_year(spark, odd):
     df = contract_metrics_job(spark, odd)
     assert df.count() == df.select("contract_code", "inventory_year").distinct().count()
     assert os.path.isdir(odd)
+
+
+def test_cleaning_keeps_every_non_blank_row_and_adds_the_imputed_copies(spark, odd):
+    from canopy.plans.survey import clean_tree_records_job, drop_blank_rows_job, impute_dead_trees_job
+    clean = clean_tree_records_job(spark, odd)
+    kept = drop_blank_rows_job(spark, odd).select("source_file", "source_row").distinct().count()
+    assert clean.filter(F.col("imputed_seq") == 0).count() == kept
+    # Copies belong to valid dead rows only, numbered 1..n per observed row.
+    copies = clean.filter(F.col("imputed_seq") > 0)
+    assert copies.filter(F.col("reject_reason").isNotNull() | (F.col("dead_tree") != 1)).count() == 0
+    per_row = copies.groupBy("source_file", "source_row").agg(F.count(F.lit(1)).alias("n"), F.max("imputed_seq").alias("top"))
+    assert per_row.filter(F.col("n") != F.col("top")).count() == 0
+    planned = impute_dead_trees_job(spark, odd).agg(F.sum("copies_added")).first()[0] or 0
+    assert 0 < copies.count() <= planned
