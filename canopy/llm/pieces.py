@@ -29,7 +29,7 @@ from canopy.sources.tables import read_table
 
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6   # kinds of pieces in a model file
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 700_000
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -78,9 +78,12 @@ class PieceModel:
         if rules.get(2) or rules.get(4, 1) or any(p.lstrip(SPACE).count(SPACE) for p in self.pieces):
             raise ValueError("only models that keep the text as it is and join no words are supported")
         self.prefix = SPACE if rules.get(3, 1) else ""
-        # Single words: a space mark begins one; characters without a piece stand alone.
-        self.words = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+" if not any("\n" in p for p in self.pieces)
-                                else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        # Text is cut where no piece can join it: before space marks, and before signs that no piece has after other characters.
+        signs = {c for p in self.pieces for c in p if not c.isalnum() and c != SPACE} | {"\n"}
+        while joined := {b for p in self.pieces for a, b in zip(p, p[1:], strict=False) if b in signs and a not in signs and a != SPACE}:
+            signs -= joined
+        signs = re.escape("".join(sorted(signs)))
+        self.words = re.compile(f"{SPACE}+[{signs}]*[^{SPACE}{signs}]*|[{signs}]+[^{SPACE}{signs}]*|[^{SPACE}{signs}]+")
         self.matcher = ahocorasick.Automaton()
         for text in self.pieces:
             if self.merged(text) == [text]:

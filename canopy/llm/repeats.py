@@ -16,7 +16,7 @@ but a corpus has as many suffixes as bytes, so only those that can match travel:
 3. Units learn for each string whether an earlier document has it, and cut.
 
 Documents are shuffled to their unit once; all three steps read the same shuffle.
-However often a passage occurs, each unit sends it once.
+Copies of whole texts are found by their digest and sent nowhere. However often a passage occurs, each unit sends it once.
 """
 
 from __future__ import annotations
@@ -60,14 +60,22 @@ def string_keys(data: np.ndarray) -> np.ndarray:
 
 
 class Unit:
-    """The documents of one unit, in order of id, and the runs of strings that share a key."""
+    """The documents of one unit, in order of id, and the runs of strings that share a key.
 
-    def __init__(self, table: pa.Table):
+    ``copies`` are ids of documents whose whole text an earlier one has. They have
+    no runs: whatever they hold is known to repeat, and no later document needs them.
+    """
+
+    def __init__(self, table: pa.Table, copies: pa.ChunkedArray):
         self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = [(t or "").encode("utf-8", "surrogatepass") for t in self.table["text"].to_pylist()]
         self.ids = self.table["doc_id"].to_numpy()
         self.sizes = np.array([len(t) for t in texts], np.int64)
         self.ends = np.cumsum(self.sizes)
+        alone = np.ones(len(texts), bool)       # rows that share an id with another are always searched
+        alone[1:] &= self.ids[1:] != self.ids[:-1]
+        alone[:-1] &= self.ids[1:] != self.ids[:-1]
+        self.copy = alone & np.isin(self.ids, copies.drop_null().to_numpy())
         self.data = b"".join(texts)
         self.bytes = np.frombuffer(self.data, np.uint8)
         empty = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -91,7 +99,7 @@ class Unit:
             parts = -(-count // SPREAD)                      # periodic text can hold one key for long
             offset = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * SPREAD
             at, count = np.repeat(at, parts) + offset, np.minimum(np.repeat(count, parts) - offset, SPREAD)
-            inside = ~outside[at]
+            inside = ~outside[at] & ~self.copy[np.searchsorted(self.ends, at + begin, "right")]
             yield keys[at[inside]], at[inside] + begin, count[inside]
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
@@ -219,11 +227,12 @@ def repeats(docs: DataFrame) -> DataFrame:
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(None).cast("int").alias("none")]
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     units, buckets = total // UNIT_BYTES + 1, total // BUCKET_BYTES + 1
-    placed = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(units)).alias("unit"), F.col("doc_id").cast("long"), "text",
+    unit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(units)).alias("unit")
+    placed = docs.select(unit, F.col("doc_id").cast("long"), "text",
                          F.struct(*rest).alias("rest"))
 
-    def sent_keys(unit: tuple, table: pa.Table) -> pa.Table:
-        keys, several = Unit(table).keys()
+    def sent_keys(unit: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
+        keys, several = Unit(table, known["copy"]).keys()
         bounds = bucket_bounds(keys, buckets)
         rows = [(b, unit[0].as_py(), keys[i:j].tobytes(), np.packbits(several[i:j]).tobytes())
                 for b, (i, j) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if j > i]
@@ -239,10 +248,10 @@ def repeats(docs: DataFrame) -> DataFrame:
         return pa.table([table["unit"], pa.array([k[np.isin(k, shared)].tobytes() for k in keys], pa.binary())], names=["unit", "shared"])
 
     def shared_of(table: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(table["shared"].to_pylist()), np.uint64)
+        return np.frombuffer(b"".join(table["shared"].drop_null().to_pylist()), np.uint64)
 
     def sent_segments(unit: tuple, table: pa.Table, answer: pa.Table) -> pa.Table:
-        own = Unit(table)
+        own = Unit(table, answer["copy"])
         chosen, _, first = own.candidates(shared_of(answer))
         runs = chosen[first]
         bounds = bucket_bounds(own.key[runs], buckets)
@@ -277,11 +286,11 @@ def repeats(docs: DataFrame) -> DataFrame:
                         names=["bucket", "unit", "shared", "masks"])
 
     def cut(table: pa.Table, answer: pa.Table) -> pa.Table:
-        own = Unit(table)
+        own = Unit(table, answer["copy"])
         chosen, first, sent = own.candidates(shared_of(answer))
         answer = answer.sort_by("bucket")
         masks = np.zeros(len(chosen), np.uint32)
-        masks[sent] = np.frombuffer(b"".join(answer["masks"].to_pylist()), np.uint32)
+        masks[sent] = np.frombuffer(b"".join(answer["masks"].drop_null().to_pylist()), np.uint32)
         later = own.ids[own.doc[chosen]] > own.ids[own.doc[chosen[first]]]
         masks = np.where(later, np.uint32(2 ** SPREAD - 1), masks[first])
         starts = np.zeros(len(own.data) + 1, np.int8)
@@ -292,6 +301,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         removed = reach.copy()
         removed[LENGTH:] -= reach[:-LENGTH]
         removed = removed > 0
+        removed |= np.repeat(own.copy & (own.sizes >= LENGTH), own.sizes)
         begins = own.ends - own.sizes
         # Spans are cut where documents meet, so that each belongs to one.
         opens = removed & np.append(True, ~removed[:-1])[:len(removed)]
@@ -309,11 +319,16 @@ def repeats(docs: DataFrame) -> DataFrame:
         kept = pa.Array.from_buffers(pa.binary(), len(own.ids), [None, pa.py_buffer(ends), pa.py_buffer(kept.tobytes())])
         return pa.table({"doc_id": own.table["doc_id"], "n_bytes": own.sizes, "spans": spans, "kept": kept, "rest": own.table["rest"]})
 
-    shared = (placed.groupBy("unit").applyInArrow(sent_keys, "bucket long, unit long, keys binary, several binary")
+    # Copies of whole texts are found by a digest of each text.
+    texts = docs.select(F.col("doc_id").cast("long"), F.md5(F.col("text").cast("binary")).alias("digest"))
+    originals = texts.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last")).where("last > original")
+    copies = texts.join(originals, "digest").where("doc_id > original").select(unit, F.col("doc_id").alias("copy")).distinct()
+    shared = (placed.groupBy("unit").cogroup(copies.groupBy("unit")).applyInArrow(sent_keys, "bucket long, unit long, keys binary, several binary")
               .groupBy("bucket").applyInArrow(shared_keys, "unit long, shared binary"))
-    earlier = (placed.groupBy("unit").cogroup(shared.groupBy("unit"))
+    earlier = (placed.groupBy("unit").cogroup(shared.unionByName(copies, allowMissingColumns=True).groupBy("unit"))
                .applyInArrow(sent_segments, "bucket long, unit long, text binary, keys binary, counts binary, docs binary")
                .groupBy("bucket").applyInArrow(earlier_holders, "bucket long, unit long, shared binary, masks binary"))
+    earlier = earlier.unionByName(copies, allowMissingColumns=True)
     rest_type = placed.schema["rest"].dataType.simpleString()
     return placed.groupBy("unit").cogroup(earlier.groupBy("unit")).applyInArrow(
         cut, f"doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary, rest {rest_type}")
