@@ -78,12 +78,11 @@ class PieceModel:
         if rules.get(2) or rules.get(4, 1) or any(p.lstrip(SPACE).count(SPACE) for p in self.pieces):
             raise ValueError("only models that keep the text as it is and join no words are supported")
         self.prefix = SPACE if rules.get(3, 1) else ""
-        # Text is cut where no piece can join it: before space marks, and before signs that no piece has after other characters.
-        signs = {c for p in self.pieces for c in p if not c.isalnum() and c != SPACE} | {"\n"}
-        while joined := {b for p in self.pieces for a, b in zip(p, p[1:], strict=False) if b in signs and a not in signs and a != SPACE}:
-            signs -= joined
-        signs = re.escape("".join(sorted(signs)))
-        self.words = re.compile(f"{SPACE}+[{signs}]*[^{SPACE}{signs}]*|[{signs}]+[^{SPACE}{signs}]*|[^{SPACE}{signs}]+")
+        # Text is cut where no piece can join it: before space marks, and between a letter and a sign that follows a letter in no piece.
+        letter, sign = r"[^\W\d_]", rf"(?:[^\w{SPACE}]|[\d_])"
+        joined = {c for p in self.pieces for c in re.findall(f"{letter}({sign})", p)}
+        rest = f"{letter}*(?:[{re.escape(''.join(sorted(joined)))}][^{SPACE}]*)?" if joined else f"{letter}*"
+        self.words = re.compile(f"{SPACE}+{sign}*{rest}|{sign}+{rest}|{letter}{rest}")
         self.matcher = ahocorasick.Automaton()
         for text in self.pieces:
             if self.merged(text) == [text]:
