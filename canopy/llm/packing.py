@@ -14,6 +14,7 @@ numbers are unique, not consecutive, across partitions.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,11 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.arrays import distinct
 from canopy.sources.tables import read_table
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 BUFFERED_IDS = 4_000_000      # a stream is packed in stretches of about this many ids
 PARTITION_BITS = 36           # sequences a partition can number
+AFTER_WORD = re.compile(r"([a-z])([.,]) ")     # a comma or full stop after a letter is a token of its own
+PLAIN = re.compile(r"[a-z]+")                   # words that the tokenizer neither changes nor splits
 SENTENCE_ENDS = (".", "!", "?", "。", "！", "？", "…")
 
 
@@ -48,34 +52,54 @@ class Layout:
     smallest_power: int = 5
 
 
-@lru_cache(maxsize=1)
-def tokenizer(path: str):
-    """The tokenizer of a file, and the ids of words seen so far as packed 32-bit numbers."""
-    from tokenizers import Tokenizer
+class Words:
+    """A tokenizer that remembers the ids of words, as packed 32-bit numbers.
 
-    return Tokenizer.from_file(path), {}
+    Spaces carry no ids and no token crosses them, so words are tokenised apart.
+    """
 
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        strings = self.model.decode_batch([[i] for i in range(self.model.get_vocab_size())])
+        self.ends_sentence = np.array([s.removesuffix("</w>").endswith(SENTENCE_ENDS) for s in strings])
+
+    def learn(self, words: set[str]) -> None:
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = words
+        plain = {w for w in new if PLAIN.fullmatch(w)}
+        self.known.update((w, np.array([t.id for t in self.model.model.tokenize(w)], np.uint32).tobytes()) for w in plain)
+        other = list(new - plain)
+        found = self.model.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update((w, np.array(f.ids, np.uint32).tobytes()) for w, f in zip(other, found, strict=True))
+
+    def ids(self, text: str) -> bytes:
+        text = text.replace("\n", " ")
+        if "\u03a3" not in text and "<|" not in text:     # the tokenizer lowers letter by letter, and special tokens as they stand
+            text = text.lower()
+        words = AFTER_WORD.sub(r"\1 \2 ", text).split(" ")
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self.learn(set(words))
+            return b"".join(map(self.known.__getitem__, words))
 
-def tokenized(texts: list[str | None], path: str, layout: Layout) -> Iterator[tuple[bytes, np.ndarray]]:
-    """Packed ids of each text with its end id, and the places after sentences.
 
-    Spaces and line feeds carry no ids and no token crosses them, so the words
-    between them are tokenised once and remembered.
-    """
-    model, known = tokenizer(path)
-    end = np.uint32(layout.end_id).tobytes()
+@lru_cache(maxsize=1)
+def tokenizer(path: str) -> Words:
+    return Words(path)
+
+
+def tokenized(texts: list[str | None], path: str, layout: Layout) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Packed ids of each text with its end id, and the places after sentences."""
+    words, end = tokenizer(path), np.uint32(layout.end_id).tobytes()
     for text in texts:
-        words = (text or "").replace("\n", " ").split(" ")
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, np.uint32).tobytes(), word.endswith(SENTENCE_ENDS)
-        ids, ends = zip(*map(known.__getitem__, words), strict=True)
-        after = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))[np.fromiter(ends, bool, len(ends))] // 4
-        yield b"".join(ids) + end, after
+        ids = words.ids(text or "")
+        yield ids + end, np.flatnonzero(words.ends_sentence[np.frombuffer(ids, np.uint32)]) + 1
 
 
 def possible_cuts(sentences: np.ndarray, documents: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
@@ -87,12 +111,12 @@ def possible_cuts(sentences: np.ndarray, documents: np.ndarray, layout: Layout)
     """
     total = int(documents[-1])
     tail = total - np.arange(0, min(total, layout.length), 32)
-    places = np.union1d(np.union1d(sentences, documents), np.append(tail, 0))
+    places = distinct(sentences, documents, tail, np.zeros(1, np.int64))
     step = layout.length // 4
     gaps = np.diff(places)
     long = np.flatnonzero(gaps > step)
     inside = [np.arange(places[i] + step, places[i + 1], step) for i in long]
-    places = np.union1d(places, np.concatenate(inside)) if inside else places
+    places = distinct(places, *inside)
     cost = np.full(len(places), layout.word_cut)
     cost[np.searchsorted(places, sentences)] = layout.sentence_cut
     cost[np.searchsorted(places, documents)] = 0.0
@@ -156,7 +180,7 @@ class Stream:
         if not last:
             cuts = cuts[:-1]
         done = int(cuts[-1])
-        bounds = np.union1d(cuts, ends[ends <= done])
+        bounds = distinct(cuts, ends[ends <= done])
         begin, length = bounds[:-1], np.diff(bounds)
         doc, seq = np.searchsorted(ends, begin, "right"), np.searchsorted(cuts, begin, "right") - 1
         doc_begin = np.append(0, ends[:-1])

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.arrays import distinct
 from canopy.sources.tables import read_table
 
 LENGTH = 50                    # bytes of a string that counts as a repeat
@@ -244,7 +245,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)).astype(bool)
                    for s, k in zip(table["several"].to_pylist(), keys, strict=True)]
         merged = np.sort(np.concatenate(keys))
-        shared = np.union1d(merged[1:][merged[1:] == merged[:-1]], np.concatenate([k[s] for k, s in zip(keys, several, strict=True)]))
+        shared = distinct(merged[1:][merged[1:] == merged[:-1]], *(k[s] for k, s in zip(keys, several, strict=True)))
         return pa.table([table["unit"], pa.array([k[np.isin(k, shared)].tobytes() for k in keys], pa.binary())], names=["unit", "shared"])
 
     def shared_of(table: pa.Table) -> np.ndarray:

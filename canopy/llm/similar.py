@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.arrays import common, distinct
 from canopy.llm.graph import components
 from canopy.session import run_folder
 from canopy.sources.tables import read_table
@@ -68,7 +69,7 @@ def shingle_sets(texts: Iterator[str | None], words: int, known: dict[bytes, int
         for i in range(words):
             total = (total ^ hashed[i:len(hashed) - words + 1 + i]) * steps[0]
             total ^= total >> steps[1]
-        yield np.unique(total * steps[2])
+        yield distinct(total * steps[2])
 
 
 def minwise(shingles: np.ndarray, rule: Rule) -> np.ndarray:
@@ -101,8 +102,8 @@ def described(text: Column, rule: Rule) -> Column:
     return sets(text)
 
 
-def linked(common: int, a: int, b: int, rule: Rule) -> bool:
-    return 100 * common >= rule.percent * (a + b - common)
+def linked(shared: int, a: int, b: int, rule: Rule) -> bool:
+    return 100 * shared >= rule.percent * (a + b - shared)
 
 
 class Node:
@@ -171,7 +172,7 @@ def link_sets(sets: list[np.ndarray], joined: list[bool], rule: Rule) -> list[in
                 pairs.extend((a, y) for y in b.children if a.may_link(y, rule))
         elif a is not b and root(a.item) != root(b.item):
             x, y = sets[a.item], sets[b.item]
-            if linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), rule):
+            if linked(common(x, y), len(x), len(y), rule):
                 join(a.item, b.item)
     return [root(i) for i in range(len(sets))]
 
@@ -186,7 +187,7 @@ def similar_links(sets: DataFrame, rule: Rule) -> DataFrame:
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         pairs = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b, strict=True)]
-        return pd.Series([linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), rule) for x, y in pairs])
+        return pd.Series([linked(common(x, y), len(x), len(y), rule) for x, y in pairs])
 
     def compare(table: pa.Table) -> pa.Table:
         blocks: dict[tuple, list[int]] = {}

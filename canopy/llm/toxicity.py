@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from canopy.llm.language import code_points, held_out
 from canopy.sources.tables import read_table
 
-LETTERS = 64                 # 0 nothing, 1-26 plain Latin letters, 27-63 all other letters by hash
+LETTERS = 40                 # 0 nothing, 1-26 plain Latin letters, 27-39 all other letters by hash
 DECAY = 0.5                  # discount per letter that a subsequence skips
 WINDOW = 16                  # longer words are read in overlapping windows of this many letters
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
@@ -72,8 +72,8 @@ def letter_table() -> np.ndarray:
         if "a" <= base <= "z":
             table[i] = ord(base) - 96
         elif base.isalpha():
-            table[i] = 27 + ord(base) % 37
-    table[0x3000:0xE000] = 27 + np.arange(0x3000, 0xE000) % 37
+            table[i] = 27 + ord(base) % 13
+    table[0x3000:0xE000] = 27 + np.arange(0x3000, 0xE000) % 13
     return table
 
 
