@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,11 +30,14 @@ from pyspark.sql import functions as F
 from canopy.llm.arrays import distinct
 from canopy.sources.tables import read_table
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 900_000
 BUFFERED_IDS = 4_000_000      # a stream is packed in stretches of about this many ids
 PARTITION_BITS = 36           # sequences a partition can number
-AFTER_WORD = re.compile(r"([a-z])([.,]) ")     # a comma or full stop after a letter is a token of its own
-PLAIN = re.compile(r"[a-z]+")                   # words that the tokenizer neither changes nor splits
+AFTER_WORD = re.compile(r"([a-zß-öø-ÿ])([.,]) ")     # a comma or full stop after a letter is a token of its own
+PLAIN = re.compile(r"[a-zß-öø-ÿ]+")                   # words that the tokenizer neither changes nor splits
+# Byte-level models write each byte as a printable character: itself where it is one, else the next from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+AS_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 SENTENCE_ENDS = (".", "!", "?", "。", "！", "？", "…")
 
 
@@ -72,7 +76,9 @@ class Words:
             self.known.clear()
             new = words
         plain = {w for w in new if PLAIN.fullmatch(w)}
-        self.known.update((w, np.array([t.id for t in self.model.model.tokenize(w)], np.uint32).tobytes()) for w in plain)
+        for word in plain:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(AS_BYTES)
+            self.known[word] = array("I", [t.id for t in self.model.model.tokenize(written)]).tobytes()
         other = list(new - plain)
         found = self.model.encode_batch_fast(other, add_special_tokens=False)
         self.known.update((w, np.array(f.ids, np.uint32).tobytes()) for w, f in zip(other, found, strict=True))

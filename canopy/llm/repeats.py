@@ -221,16 +221,18 @@ def repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes`` of the text in UTF-8, ``spans`` (array of start
     and stop, in bytes, of the removed runs), ``kept`` (the remaining bytes) and
-    ``rest``, a struct of the other columns. Null texts count as empty; rows that
+    the other columns as ``rest_0``, ``rest_1``, ... in their order, with ``no_text``
+    for a null text. Null texts count as empty; rows that
     share an id count as one document and are returned each; texts of under
     ``LENGTH`` bytes stay whole.
     """
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(None).cast("int").alias("none")]
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = [F.col(f"`{c}`").alias(f"rest_{i}") for i, c in enumerate(others)]
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     units, buckets = total // UNIT_BYTES + 1, total // BUCKET_BYTES + 1
     unit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(units)).alias("unit")
     placed = docs.select(unit, F.col("doc_id").cast("long"), "text",
-                         F.struct(*rest).alias("rest"))
+                         F.col("text").isNull().alias("no_text"), *rest)
 
     def sent_keys(unit: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         keys, several = Unit(table, known["copy"]).keys()
@@ -318,7 +320,8 @@ def repeats(docs: DataFrame) -> DataFrame:
         kept = own.bytes[~removed]
         ends = np.append(0, np.cumsum(~removed))[np.append(0, own.ends)].astype(np.int32)
         kept = pa.Array.from_buffers(pa.binary(), len(own.ids), [None, pa.py_buffer(ends), pa.py_buffer(kept.tobytes())])
-        return pa.table({"doc_id": own.table["doc_id"], "n_bytes": own.sizes, "spans": spans, "kept": kept, "rest": own.table["rest"]})
+        return pa.table({"doc_id": own.table["doc_id"], "n_bytes": own.sizes, "spans": spans, "kept": kept,
+                         **{c: own.table[c] for c in ("no_text", *(f"rest_{i}" for i in range(len(others))))}})
 
     # Copies of whole texts are found by a digest of each text.
     texts = docs.select(F.col("doc_id").cast("long"), F.md5(F.col("text").cast("binary")).alias("digest"))
@@ -330,9 +333,9 @@ def repeats(docs: DataFrame) -> DataFrame:
                .applyInArrow(sent_segments, "bucket long, unit long, text binary, keys binary, counts binary, docs binary")
                .groupBy("bucket").applyInArrow(earlier_holders, "bucket long, unit long, shared binary, masks binary"))
     earlier = earlier.unionByName(copies, allowMissingColumns=True)
-    rest_type = placed.schema["rest"].dataType.simpleString()
+    passed = "".join(f", rest_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(others))
     return placed.groupBy("unit").cogroup(earlier.groupBy("unit")).applyInArrow(
-        cut, f"doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary, rest {rest_type}")
+        cut, f"doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary, no_text boolean{passed}")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -341,10 +344,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character that lost some of its bytes goes as a whole. Null texts stay null;
     a text that repeats an earlier one throughout becomes empty.
     """
-    cut = repeats(docs.select("*", F.struct(F.col("text").isNull().alias("null_text")).alias("_was")))
+    cut = repeats(docs)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    columns = {"doc_id": F.col("doc_id"), "text": F.when(~F.col("rest._was.null_text"), text)}
-    return cut.select(*(columns.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    columns = {"doc_id": F.col("doc_id"), "text": F.when(~F.col("no_text"), text)} | {c: F.col(f"rest_{i}") for i, c in enumerate(others)}
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def document_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
