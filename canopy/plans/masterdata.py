@@ -8,7 +8,7 @@ a (farmer, code) edge table and joined by equality, never by array search.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.config import COP_YEARS, COUNTRIES, FARMER_BANDS, MIXED_YEARS, MODERN_COHORT_YEAR
@@ -161,7 +161,7 @@ def apply_contract_changes(current: DataFrame, outcomes: DataFrame) -> DataFrame
     j = current.join(edits, "contract_code", "left")
     for f in CONTRACT_FIELDS:
         new = F.col(f"_new_{f}")
-        new = int_part(new).cast("int") if f in NUMERIC_FIELDS else new
+        new = int_part(new).try_cast("int") if f in NUMERIC_FIELDS else new
         j = j.withColumn(f, F.when(F.coalesce(F.col(f"_has_{f}"), F.lit(False)), new).otherwise(F.col(f)))
     return j.drop(*[c for c in j.columns if c.startswith("_has_") or c.startswith("_new_")])
 
@@ -194,7 +194,8 @@ def propagate_farmer_changes(change_requests: DataFrame, farmer_records: DataFra
     reached = wide.join(owner, "source_code", "left")
     fan = (reached.join(links.withColumnRenamed("contract_code", "target_code"), "farmer_number", "left")
            .withColumn("contract_code", F.coalesce("target_code", "source_code")).drop("target_code"))
-    last = Window.partitionBy("farmer_number", "target_field")
+    # Contracts that no farmer lists compete with nobody else's requests.
+    last = Window.partitionBy("farmer_number", F.when(F.col("farmer_number").isNull(), F.col("contract_code")), "target_field")
     fan = fan.withColumn("winning", F.col("seq") == F.max("seq").over(last))
     return fan.select("seq", "source_code", "farmer_number", "contract_code", "target_field", "change", "winning")
 
@@ -272,7 +273,7 @@ def onboard_contracts(onboarding_requests: DataFrame, farmer_records: DataFrame,
     """Codes and farmer numbers for valid ready onboarding requests, in request order."""
     req = onboarding_requests.filter(is_state("change_in_db", "ready")).select(
         "seq", region_from_name("region").alias("region"), strip("farmer_number").alias("given_farmer"),
-        whole_number("planting_year").cast("int").alias("planting_year"),
+        whole_number("planting_year").try_cast("int").alias("planting_year"),
         whole_number("trees_contract").alias("_trees"), clean_text("status").alias("_status"))
     valid = F.col("region").isNotNull() & F.col("planting_year").isNotNull() & F.col("_trees").isNotNull()
     req = req.withColumn("_valid", valid)
@@ -342,8 +343,8 @@ def replay_done_requests(onboarding_requests: DataFrame, contract_loads: DataFra
     first = missing.groupBy("contract_code").agg(
         F.min_by(F.struct("seq", "region", "planting_year", "trees_contract"), "seq").alias("r"))
     return first.select("contract_code", "r.seq", "r.region",
-                        whole_number("r.planting_year").cast("int").alias("planting_year"),
-                        whole_number("r.trees_contract").cast("int").alias("trees_contract"))
+                        whole_number("r.planting_year").try_cast("int").alias("planting_year"),
+                        whole_number("r.trees_contract").try_cast("int").alias("trees_contract"))
 
 
 def purge_contracts(contract_loads: DataFrame, fund_allocations: DataFrame, farmer_records: DataFrame,
@@ -401,7 +402,7 @@ def clean_text_and_numbers(change_requests: DataFrame) -> DataFrame:
     c = clean_text("change")
     return change_requests.select(
         "seq", c.alias("change_clean"), int_part(c).alias("change_int"),
-        int_part("reason_id").cast("int").alias("reason_int"),
+        int_part("reason_id").try_cast("int").alias("reason_int"),
         F.regexp_replace(c, r"^[0-9]+\) ?", "").alias("label"))
 
 
@@ -409,9 +410,9 @@ def conform_to_schema(onboarding_requests: DataFrame) -> DataFrame:
     """Onboarding requests cast to the typed contract layout."""
     return onboarding_requests.select(
         "seq", clean_text("contract_code").alias("contract_code"), clean_text("region").alias("region"),
-        int_part("planting_year").cast("int").alias("planting_year"),
-        int_part("trees_contract").cast("int").alias("trees_contract"),
-        int_part("planted").cast("int").alias("planted"),
+        int_part("planting_year").try_cast("int").alias("planting_year"),
+        int_part("trees_contract").try_cast("int").alias("trees_contract"),
+        int_part("planted").try_cast("int").alias("planted"),
         parse_day_first("planting_date").alias("planting_date"),
         clean_text("species").alias("species"), clean_text("strain").alias("strain"),
         clean_text("status").alias("status"), clean_text("land_location").alias("land_location"),
@@ -435,7 +436,7 @@ def import_master_sheet(sheet: DataFrame, loaded_at=None) -> dict[str, DataFrame
         if c is None:
             return F.lit(None).cast({"text": "string", "int": "int", "date": "date"}[kind])
         if kind == "int":
-            return int_part(c).cast("int")
+            return int_part(c).try_cast("int")
         if kind == "date":
             return parse_day_first(c)
         return clean_text(c)
@@ -521,6 +522,11 @@ def classify_allocation(contract_loads: DataFrame, fund_allocations: DataFrame)
     alloc = current_allocations(fund_allocations).select(
         "contract_code", "canada_trees_contracted", "total_can_allocation", "canada_2017_trees", "usa_allocation_pct")
     j = cur.join(alloc, "contract_code", "left")
+    return j.select("contract_code", "etp_year", cohort_pools(F.col("etp_year")).alias("cohort_pools"), contract_pool_label().alias("contract_label"))
+
+
+def contract_pool_label() -> Column:
+    """The pool label of a contract from its cohort, Canadian tree counts and US share."""
     y = F.col("etp_year")
 
     def z(c):
@@ -528,11 +534,10 @@ def classify_allocation(contract_loads: DataFrame, fund_allocations: DataFrame)
 
     can = z("canada_trees_contracted") + z("total_can_allocation") + F.when(y == 2017, z("canada_2017_trees")).otherwise(0)
     share = F.col("usa_allocation_pct")
-    label = (F.when(y.isin(*COP_YEARS), F.when(can > 0, F.lit("COP")).otherwise(F.lit("")))
-             .when(y.isin(*MIXED_YEARS), F.when(share == 1, F.lit("ETP")).when(share == 0, F.lit("COP"))
-                   .when((share > 0) & (share < 1), F.lit("COP/ETP")).otherwise(F.lit("")))
-             .otherwise(F.lit("ETP")))
-    return j.select("contract_code", "etp_year", cohort_pools(y).alias("cohort_pools"), label.alias("contract_label"))
+    return (F.when(y.isin(*COP_YEARS), F.when(can > 0, F.lit("COP")).otherwise(F.lit("")))
+            .when(y.isin(*MIXED_YEARS), F.when(share == 1, F.lit("ETP")).when(share == 0, F.lit("COP"))
+                  .when((share > 0) & (share < 1), F.lit("COP/ETP")).otherwise(F.lit("")))
+            .otherwise(F.lit("ETP")))
 
 
 def split_survivors(fund_allocations: DataFrame, metric_history: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from canopy.functions.text import clean_text, is_blank, norm_label, strip
 from canopy.operators.dimension import bounded_broadcast
 from canopy.operators.latest import current_allocations, current_contracts, join_on_keys, newest_metrics
 from canopy.operators.ranking import grouped_mode, grouped_quantiles
+from canopy.plans.masterdata import contract_pool_label
 from canopy.session import checkpointed, run_folder
 from canopy.sources.tables import Tables
 
@@ -85,7 +86,7 @@ def monthly_base_table(contract_loads: DataFrame, fund_allocations: DataFrame, m
         F.when(t > 0, round_half_even(alive / t, 4)).alias("survival"),
         "measured_survival", "survival_source",
         kind.alias("etp_type"), F.coalesce(F.col("canada_2017_trees") > 0, F.lit(False)).alias("etp_2017"),
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("contracted_etp", "contracted_cop", "planted_etp", "planted_cop",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("contracted_etp", "contracted_cop", "planted_etp", "planted_cop", "canada_trees_contracted",
                                                      "canada_2017_trees", "total_can_allocation", "usa_trees_planted")],
         "usa_allocation_pct",
         F.when(alive.isNotNull(), split_etp).otherwise(F.col("surviving_etp")).cast("bigint").alias("surviving_etp"),
@@ -110,12 +111,17 @@ def by_country(long: DataFrame, keys: list[str], value: str = "value") -> DataFr
     return wide.withColumn("Total", sum((F.col(c) for c in COUNTRIES), F.lit(0)))
 
 
-def stats_text(df: DataFrame, keys: list[str], ratio: str) -> DataFrame:
-    """Per group: 'mean: X%, median: Y%, max: Z%, min: W%' of a ratio column (fractions)."""
+def stats_text(df: DataFrame, keys: list[str], ratio: str, spread: bool = False) -> DataFrame:
+    """Per group: 'mean: X%, median: Y%, max: Z%, min: W%' of a ratio column (fractions).
+
+    With ``spread`` the mode follows the median, and the range ends the text.
+    """
     rounded = df.withColumn("_r", round_half_even(F.col(ratio), 3))
     q = grouped_quantiles(rounded, keys, "_r", {"_median": 0.5})
     basic = rounded.groupBy(*keys).agg(F.avg("_r").alias("_mean"), F.max("_r").alias("_max"), F.min("_r").alias("_min"))
     j = join_on_keys(basic, q, keys)
+    if spread:
+        j = join_on_keys(j, grouped_mode(rounded, keys, "_r", "_mode"), keys).withColumn("_range", F.col("_max") - F.col("_min"))
 
     def pct(c):
         # Averages differ in the last bits with summation order; settle them
@@ -124,8 +130,10 @@ def stats_text(df: DataFrame, keys: list[str], ratio: str) -> DataFrame:
 
     text = F.when(F.col("_mean").isNotNull(), F.concat_ws(", ", F.concat(F.lit("mean: "), pct("_mean")),
                                                              F.concat(F.lit("median: "), pct("_median")),
+                                                             *([F.concat(F.lit("mode: "), pct("_mode"))] if spread else []),
                                                              F.concat(F.lit("max: "), pct("_max")),
-                                                             F.concat(F.lit("min: "), pct("_min"))))
+                                                             F.concat(F.lit("min: "), pct("_min")),
+                                                             *([F.concat(F.lit("range: "), pct("_range"))] if spread else [])))
     return j.select(*keys, text.alias("stats"))
 
 
@@ -148,7 +156,8 @@ def cohort_summary(base: DataFrame) -> DataFrame:
         "*", F.explode(F.array(
             F.when((F.col("contracted_etp") > 0) & ~F.coalesce(F.col("etp_year") == 2017, F.lit(False)),
                    F.struct(F.lit("ETP").alias("pool"), F.col("etp_year").alias("cohort"))),
-            F.when(F.col("contracted_cop") > 0, F.struct(F.lit("COP").alias("pool"), F.col("etp_year").alias("cohort"))),
+            F.when((F.col("contracted_cop") > 0) & ~(F.col("etp_2017") & F.coalesce(F.col("etp_year") == 2017, F.lit(False))),
+                   F.struct(F.lit("COP").alias("pool"), F.col("etp_year").alias("cohort"))),
             F.when(F.col("etp_2017"), F.struct(F.lit("COP").alias("pool"), F.lit(2017).alias("cohort"))),
         )).alias("m")).filter(F.col("m").isNotNull() & F.col("m.cohort").isNotNull())
     m = members.select("contract_code", "country", "status", "planting_year", "survival_source", "in_survival",
@@ -182,14 +191,7 @@ def allocation_label(etp_year: Column) -> Column:
 
 def allocation_summary(base: DataFrame) -> DataFrame:
     """Per cohort, country, cohort label and contract label: status counts, total and non-OOP survival ratio."""
-    share = F.col("usa_allocation_pct")
-    y = F.col("etp_year")
-    can = F.col("total_can_allocation") + F.when(y == 2017, F.col("canada_2017_trees")).otherwise(0)
-    contract_label = (F.when(y.isin(*COP_YEARS), F.when(can > 0, F.lit("COP")).otherwise(F.lit("")))
-                      .when(y.isin(*MIXED_YEARS), F.when(share == 1, F.lit("ETP")).when(share == 0, F.lit("COP"))
-                            .when((share > 0) & (share < 1), F.lit("COP/ETP")).otherwise(F.lit("")))
-                      .otherwise(F.lit("ETP")))
-    b = base.withColumn("cohort_label", allocation_label(y)).withColumn("contract_label", contract_label)
+    b = base.withColumn("cohort_label", allocation_label(F.col("etp_year"))).withColumn("contract_label", contract_pool_label())
     keys = ["etp_year", "country", "cohort_label", "contract_label"]
     per_status = b.groupBy(*keys, "status").agg(F.count(F.lit(1)).alias("n"))
     counts = per_status.groupBy(*keys).agg(
@@ -203,17 +205,21 @@ def allocation_summary(base: DataFrame) -> DataFrame:
 
 
 def trees_by_cohort(base: DataFrame, plan_targets: DataFrame) -> DataFrame:
-    """Contracted, planted and surviving trees of ETP cohorts by country, with statistics and obligation."""
+    """Contracted, planted and surviving trees of ETP cohorts by country, with statistics and obligation.
+
+    Contracted and planted count the trees of the US pool only. Surviving trees
+    include contracts that left the program, but none whose planting is pending.
+    """
     etp = base.filter(F.col("etp_type").isin("ETP", "ETP/COP") & F.col("etp_year").isNotNull())
     rows = etp.select("etp_year", "etp_type", "country", F.explode(F.array(
-        F.struct(F.lit("Contracted").alias("metric"), F.when(F.col("in_contracted"), F.col("trees_contract")).alias("v")),
-        F.struct(F.lit("Planted").alias("metric"), F.when(F.col("in_planted"), F.col("planted")).alias("v")),
-        F.struct(F.lit("Surviving").alias("metric"), F.when(F.col("in_survival"), F.col("alive")).alias("v")),
+        F.struct(F.lit("Contracted").alias("metric"), F.when(F.col("in_contracted"), F.col("contracted_etp")).alias("v")),
+        F.struct(F.lit("Planted").alias("metric"), F.when(F.col("in_planted"), F.col("planted_etp")).alias("v")),
+        F.struct(F.lit("Surviving").alias("metric"), F.when(F.col("in_planted"), F.col("alive")).alias("v")),
     )).alias("r")).select("etp_year", "etp_type", "country", "r.metric", F.coalesce("r.v", F.lit(0)).alias("value"))
     wide = by_country(rows, ["etp_year", "etp_type", "metric"])
-    stats = stats_text(etp.filter(F.col("in_survival") & (F.col("trees_contract") > 0))
-                       .withColumn("_ratio", F.col("alive") / F.col("trees_contract")), ["etp_year", "etp_type"], "_ratio")
-    owed = etp.groupBy("etp_year").agg(F.sum("contracted_etp").alias("_c")).join(obligations(plan_targets), "etp_year", "left")
+    stats = stats_text(etp.filter(F.col("in_planted") & (F.col("trees_contract") > 0))
+                       .withColumn("_ratio", F.coalesce("alive", F.lit(0)) / F.col("trees_contract")), ["etp_year", "etp_type"], "_ratio", spread=True)
+    owed = etp.filter("in_contracted").groupBy("etp_year").agg(F.sum("contracted_etp").alias("_c")).join(obligations(plan_targets), "etp_year", "left")
     owed = owed.select("etp_year", F.when(F.col("etp_year") <= OBLIGATION_FULFILLED_UNTIL, F.lit("Fulfilled"))
                        .otherwise((F.col("series") - F.col("_c")).cast("bigint").cast("string")).alias("obligation"))
     surv = F.col("metric") == "Surviving"

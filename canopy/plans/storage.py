@@ -48,14 +48,18 @@ def append_new_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    if os.path.exists(path) or not path.startswith("/"):
-        try:
-            return spark.read.schema(like.schema).parquet(path)
-        except Exception:
-            pass
+    """The table at ``path``, or no rows where there is none yet; a failing read is an error."""
+    if path_exists(spark, path):
+        return spark.read.schema(like.schema).parquet(path)
     return spark.createDataFrame([], like.schema)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that it names, shared or local."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 # ---------------------------------------------------------------- jobs with a written target
 
 def metric_key(df: DataFrame) -> DataFrame:
@@ -64,8 +68,7 @@ def metric_key(df: DataFrame) -> DataFrame:
 
 def append_with_evolution(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Append to a Parquet table, creating it if absent; columns the table lacks are added as text."""
-    exists = os.path.exists(path) if path.startswith("/") else False
-    if exists:
+    if path_exists(spark, path):
         current = spark.read.option("mergeSchema", "true").parquet(path)
         known = set(current.columns)
         df = df.select(*[F.col(c) if c in known else F.col(c).cast("string").alias(c) for c in df.columns])
@@ -160,7 +163,7 @@ def export_tables(spark: SparkSession, metric_history: DataFrame, out_path: str)
     for c, t in rows.dtypes:
         if t == "timestamp":
             rows = rows.withColumn(c, F.col(c).cast("timestamp_ntz"))
-    (rows.repartition("region", "inventory_year").sortWithinPartitions("contract_code")
+    (rows.repartitionByRange("region", "inventory_year", "contract_code").sortWithinPartitions("region", "inventory_year", "contract_code")
      .write.mode("overwrite").partitionBy("region", "inventory_year").parquet(out_path))
     back = spark.read.schema(rows.schema).parquet(out_path)
     back.groupBy("region", "inventory_year").count().coalesce(1).write.mode("overwrite").json(out_path + "_summary")

@@ -12,6 +12,8 @@ so a file loaded many times is collapsed before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from canopy.functions.text import (blank_to_null, clean_text, file_country, file
 from canopy.operators.catalog import label_lookup, with_dead_alive, with_label_ids
 from canopy.operators.dimension import bounded_broadcast
 from canopy.operators.filldown import fill_down
+from canopy.operators.latest import join_on_keys
 from canopy.operators.ranking import numbered_within_groups
 from canopy.session import checkpointed
 from canopy.sources.tables import Tables
@@ -218,19 +221,20 @@ def assign_tree_ids(tree_records: DataFrame) -> DataFrame:
     return tree_ids(rows).select(*ROW_KEY, "id", "reject_reason")
 
 
-def dead_plot_imputation(rows: DataFrame) -> DataFrame:
+def dead_plot_imputation(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per dead plot (one tree number, one dead tree): the contract's mean plot size and copies to add.
 
     ``rows`` needs filled ``contract_code`` and ``plot``, ``tree_number`` and ``dead_tree``.
+    ``within`` names columns (such as the survey year) that keep plots of one name apart.
     """
     plots = (rows.filter(F.col("contract_code").isNotNull() & F.col("plot").isNotNull())
-             .groupBy("contract_code", "plot")
+             .groupBy("contract_code", "plot", *within)
              .agg(F.countDistinct(clean_text("tree_number")).alias("_trees"), F.sum("dead_tree").alias("_dead")))
-    sizes = (plots.filter(F.col("_trees") > 1).groupBy("contract_code")
+    sizes = (plots.filter(F.col("_trees") > 1).groupBy("contract_code", *within)
              .agg(F.avg("_trees").alias("mean_plot_size")))
     dead = plots.filter((F.col("_trees") == 1) & (F.col("_dead") == 1))
-    return (dead.join(sizes, "contract_code", "left")
-            .select("contract_code", "plot", "mean_plot_size",
+    return (join_on_keys(dead, sizes, ["contract_code", *within])
+            .select("contract_code", "plot", *within, "mean_plot_size",
                     F.coalesce(F.floor("mean_plot_size") - 1, F.lit(0)).cast("bigint").alias("copies_added")))
 
 
@@ -287,7 +291,7 @@ def clean_tree_records(tree_records: DataFrame, catalog_entries: DataFrame) -> D
                            .when(F.col("country").isin("CR", "GT", "MX"), F.lit("es")))
     rows = with_label_ids(rows, catalog_entries, list(LABEL_COLUMNS), language_col="_lang")
     rows = tree_ids(rows).withColumn("contract_code", norm_code("contract_code"))
-    rows = rows.withColumn("tree_number", int_part("tree_number").cast("int"))
+    rows = rows.withColumn("tree_number", int_part("tree_number").try_cast("int"))
     keep = ["country", "inventory_year", "id", "contract_code", "farmer_name", "cruise_date", "stand",
             "plot", "plot_coordinate", "tree_number", "defect_ht_ft", "dbh_in", "tht_ft", "merch_ht_ft",
             "short_note", *[f"{c}_id" for c in LABEL_COLUMNS], "doyle_bf", "dead_tree", "alive_tree",
@@ -298,11 +302,12 @@ def clean_tree_records(tree_records: DataFrame, catalog_entries: DataFrame) -> D
     # The plot statistics and the final rows both read the cleaned rows: write
     # them once to the shared checkpoint folder instead of cleaning twice.
     rows = checkpointed(rows.withColumn("_plot_key", clean_text("plot")))
-    plots = dead_plot_imputation(rows.select("contract_code", F.col("_plot_key").alias("plot"),
-                                             "tree_number", "dead_tree"))
+    survey = ["country", "inventory_year"]
+    plots = dead_plot_imputation(rows.select("contract_code", F.col("_plot_key").alias("plot"), *survey,
+                                             "tree_number", "dead_tree"), survey)
     extra = bounded_broadcast(plots.filter(F.col("copies_added") > 0)
-                              .select("contract_code", F.col("plot").alias("_plot_key"), "copies_added"))
-    out = rows.join(extra, ["contract_code", "_plot_key"], "left")
+                              .select("contract_code", F.col("plot").alias("_plot_key"), *survey, "copies_added"))
+    out = join_on_keys(rows, extra, ["contract_code", "_plot_key", *survey])
     copies = F.when(F.col("reject_reason").isNull() & (F.col("dead_tree") == 1),
                     F.coalesce(F.col("copies_added"), F.lit(0))).otherwise(F.lit(0))
     out = out.withColumn("imputed_seq", F.explode(F.sequence(F.lit(0), copies.cast("int"))))
@@ -492,8 +497,9 @@ def validated_override_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     clean = clean_tree_records(t.tree_records, t.catalog_entries).filter(F.col("imputed_seq") == 0)
     validated = clean.filter(F.col("reject_reason").isNull()).withColumn("origin", F.lit("validated"))
-    raw = (unique_rows(t.tree_records).withColumn("contract_code", norm_code("contract_code"))
-           .withColumn("origin", F.lit("raw")))
+    raw = unique_rows(t.tree_records).withColumn("contract_code", blank_to_null("contract_code"))
+    raw = fill_down(raw, "source_file", "source_row", ["contract_code"], backfill=True)
+    raw = raw.withColumn("contract_code", norm_code("contract_code")).withColumn("origin", F.lit("raw"))
     return validated_override(validated, raw)
 
 

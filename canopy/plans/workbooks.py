@@ -209,7 +209,7 @@ def workbook_rows(sheet_cells: DataFrame) -> DataFrame:
     meta = extract_sheet_metadata(sheet_cells)
     out = wide.join(chosen, ["path", "sheet_idx"]).join(unit, ["path", "sheet_idx"], "left").join(meta, "path", "left")
     # Without a summary value the code is read from the file name.
-    code_in_name = F.regexp_extract(file_name("path"), r"([A-Z]{2,3}[0-9]{4})", 1)
+    code_in_name = F.regexp_extract(file_name("path"), r"([A-Z]{2,3}[0-9]{4,})", 1)
     return out.select(
         F.col("path").alias("source_file"), F.col("sheet").alias("source_sheet"), F.col("row").cast("bigint").alias("source_row"),
         F.coalesce("source_unit", F.lit("imperial")).alias("source_unit"),
@@ -228,7 +228,8 @@ def ingest_workbooks(sheet_cells: DataFrame, catalog_entries: DataFrame, out_pat
     rows = workbook_rows(sheet_cells)
     trees = clean_tree_records(rows, catalog_entries)
     if out_path is not None:
-        (trees.repartition("country", "inventory_year").sortWithinPartitions("contract_code", "id")
+        (trees.repartitionByRange("country", "inventory_year", "contract_code", "id")
+         .sortWithinPartitions("country", "inventory_year", "contract_code", "id")
          .write.mode("overwrite").partitionBy("country", "inventory_year").parquet(out_path))
         trees = sheet_cells.sparkSession.read.parquet(out_path)
     return trees.groupBy("country", "inventory_year", "contract_code").agg(
