@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from canopy.llm.arrays import distinct
 from canopy.sources.tables import read_table
 
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 1_500_000
 BUFFERED_IDS = 4_000_000      # a stream is packed in stretches of about this many ids
 PARTITION_BITS = 36           # sequences a partition can number
 AFTER_WORD = re.compile(r"([a-zß-öø-ÿ])([.,]) ")     # a comma or full stop after a letter is a token of its own

@@ -29,7 +29,7 @@ from canopy.sources.tables import read_table
 
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6   # kinds of pieces in a model file
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_500_000
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
