@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from canopy.config import COP_YEARS, COUNTRIES, FARMER_BANDS, MIXED_YEARS, MODERN_COHORT_YEAR
 from canopy.functions.dates import parse_day_first
 from canopy.functions.domain import cohort_pools, region_from_name, region_from_prefix
+from canopy.functions.geo import transverse_mercator
 from canopy.functions.numbers import int_part, whole_number
 from canopy.functions.text import clean_text, is_blank, non_blank, norm_code, strip
 from canopy.operators.latest import (current_allocations, current_contracts, newest_measured_metrics,
@@ -516,6 +517,26 @@ def repair_modern_allocations(contract_loads: DataFrame, fund_allocations: DataF
                                     F.lit(0).alias("planted_cop"), "contracted_etp")
 
 
+def contract_positions(contract_loads: DataFrame) -> DataFrame:
+    """Every current contract on one flat map in metres (UTM zone 17 north), to measure distances between plantations.
+
+    The newest load counts; among rows of that moment the greatest latitude, then
+    longitude. x and y are null without a usable position: a coordinate missing or
+    not a number, beyond 84 degrees of latitude or 45 degrees from the meridian.
+    """
+    newest = (contract_loads.select(norm_code("contract_code").alias("contract_code"), "loaded_at", "latitude", "longitude")
+              .where("contract_code is not null").groupBy("contract_code")
+              .agg(F.max(F.struct("loaded_at", "latitude", "longitude")).alias("r")).select("contract_code", "r.latitude", "r.longitude"))
+    meridian = -81.0
+    usable = (F.abs("latitude") <= 84) & (F.abs(F.col("longitude") - meridian) <= 45)
+    x, y = transverse_mercator(F.col("latitude"), F.col("longitude"), meridian)
+    return newest.select("contract_code", "latitude", "longitude", F.when(usable, x + 500_000).alias("x"), F.when(usable, y).alias("y"))
+
+
+def contract_positions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return contract_positions(Tables(spark, folder).contract_loads)
+
+
 def classify_allocation(contract_loads: DataFrame, fund_allocations: DataFrame) -> DataFrame:
     """Cohort pools and the contract's own pool label."""
     cur = current_contracts(contract_loads).select("contract_code", "etp_year")

@@ -104,3 +104,13 @@ def test_a_failing_history_read_is_an_error(spark, tmp_path):
     (tmp_path / "bad" / "part-0.parquet").write_text("made up: not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
         storage.read_or_empty(spark, str(tmp_path / "bad"), like).count()
+
+
+def test_contract_positions(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(" cr0001", day, 10.0, -84.0), ("CR0001", day, 9.0, -84.0), ("CR0001", day - dt.timedelta(1), 50.0, -84.0), ("MX0002", day, None, -84.0),
+            ("MX0003", day, float("nan"), -84.0), ("US0004", day, 40.0, -130.0), (None, day, 1.0, 1.0)]
+    got = {r.contract_code: r for r in masterdata.contract_positions(
+        spark.createDataFrame(rows, "contract_code string, loaded_at timestamp, latitude double, longitude double")).collect()}
+    assert (round(got["CR0001"].x, 3), round(got["CR0001"].y, 3)) == (171071.264, 1106908.854)
+    assert set(got) == {"CR0001", "MX0002", "MX0003", "US0004"} and all(got[c].x is None for c in got if c != "CR0001")

@@ -225,7 +225,7 @@ def test_odd_rows_give_one_metrics_row_per_contract_year(spark, odd):
 
 
 def test_cleaning_keeps_every_non_blank_row_and_adds_the_imputed_copies(spark, odd):
-    from canopy.plans.survey import clean_tree_records_job, drop_blank_rows_job, impute_dead_trees_job
+    from canopy.plans.survey import clean_tree_records_job, dead_plot_imputation, drop_blank_rows_job
     clean = clean_tree_records_job(spark, odd)
     kept = drop_blank_rows_job(spark, odd).select("source_file", "source_row").distinct().count()
     assert clean.filter(F.col("imputed_seq") == 0).count() == kept
@@ -234,5 +234,7 @@ def test_cleaning_keeps_every_non_blank_row_and_adds_the_imputed_copies(spark, o
     assert copies.filter(F.col("reject_reason").isNotNull() | (F.col("dead_tree") != 1)).count() == 0
     per_row = copies.groupBy("source_file", "source_row").agg(F.count(F.lit(1)).alias("n"), F.max("imputed_seq").alias("top"))
     assert per_row.filter(F.col("n") != F.col("top")).count() == 0
-    planned = impute_dead_trees_job(spark, odd).agg(F.sum("copies_added")).first()[0] or 0
+    # Plots are sized per survey: a plot dead in one year says nothing about another.
+    observed = clean.filter(F.col("imputed_seq") == 0)
+    planned = dead_plot_imputation(observed, ["country", "inventory_year"]).agg(F.sum("copies_added")).first()[0] or 0
     assert 0 < copies.count() <= planned
