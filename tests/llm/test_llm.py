@@ -205,7 +205,32 @@ def test_cuts_cost_least():
 
 def test_smoothed_probabilities_sum_to_one():
     counts = np.random.default_rng(1).poisson(0.7, (5, 5, 5))
-    assert np.allclose((2.0 ** perplexity.smoothed(counts)).sum(axis=-1), 1)
+    assert np.allclose(perplexity.smoothed(counts).sum(axis=-1), 1)
+    runs, n = np.unique(np.random.default_rng(2).integers(0, 9, (4000, 5)) @ perplexity.SYMBOLS ** np.arange(5), return_counts=True)
+    table = perplexity.smoothed(np.random.default_rng(3).poisson(0.7, (perplexity.SYMBOLS,) * 3)).ravel()
+    model = perplexity.shard_model(runs, n, (perplexity.discounts([9, 5, 3, 2]), perplexity.discounts([8, 4, 2, 1])))
+    asked = (runs[:50, None] // perplexity.SYMBOLS + np.array([0, 1])) * perplexity.SYMBOLS
+    asked = asked[..., None] + np.arange(perplexity.SYMBOLS)
+    assert np.allclose(perplexity.run_probabilities(model, table, asked).sum(axis=-1), 1)
+
+
+def test_sharded_perplexity_matches_a_model_in_one_place(spark, monkeypatch):
+    """Small chunks, so that documents are spread over several, against counts held in one dictionary."""
+    monkeypatch.setattr(perplexity, "CHUNK", 700)
+    rows = [(i, words(i, 40, "abcde") if i % 4 else words(i, 40, "vwxyz"), "en") for i in range(40)] + [(40, "", "en"), (41, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in perplexity.document_perplexity(docs, docs.where("doc_id % 4 > 0")).collect()}
+    table = perplexity.symbol_table(language.sample_languages(docs).texts)
+    runs = {i: perplexity.runs_of(s, np.array([len(s)])).astype(np.int64) for i, t, _ in rows[:40] for s in [perplexity.symbols_of(t, table)]}
+    known, counts = np.unique(np.concatenate([r for i, r in runs.items() if i % 4]), return_counts=True)
+    shorter, heads = perplexity.endings(known)
+    low = np.bincount(shorter % perplexity.SYMBOLS ** 3, minlength=perplexity.SYMBOLS ** 3)
+    model = perplexity.shard_model(known, counts, (perplexity.discounts(perplexity.few(heads)), perplexity.discounts(perplexity.few(counts))))
+    low = perplexity.smoothed(low.reshape((perplexity.SYMBOLS,) * 3)).ravel()
+    for i, r in runs.items():
+        want = 2 ** -np.log2(perplexity.run_probabilities(model, low, r)).mean()
+        assert abs(got[i].perplexity - want) < 1e-4 * want and got[i].kept == (i % 4 > 0)
+    assert got[40].perplexity is None and not got[40].kept and not got[41].kept
 
 
 def test_chat_parts_and_round_trip(spark):
