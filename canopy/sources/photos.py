@@ -14,6 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.geo import transverse_mercator
+from canopy.sources.tables import read_table
+
 GPS_SCHEMA = "file string, lat double, lon double, alt double"
 
 # WGS84 ellipsoid and UTM constants: semi-major axis (m), flattening, scale on
@@ -148,3 +151,34 @@ def photo_positions(spark: SparkSession, folder: str, zone: int = 17) -> DataFra
     pos = read_photo_positions(spark, folder)
     easting, northing = utm_coordinates("lat", "lon", zone)
     return pos.select("file", "lat", "lon", "alt", easting.alias("easting"), northing.alias("northing"))
+
+
+def tagged_positions(photo_tags: DataFrame, zone: int = 17) -> DataFrame:
+    """Positions of JPEG photos from a table of their tags, in degrees and in metres of a UTM ``zone``.
+
+    Files without a usable position are left out: a part or a hemisphere is
+    missing, or degrees are out of range. Nought over nought is nought, as cameras
+    write it for absent seconds; any other number over nought is no number. Points
+    of both hemispheres share one grid, so northing is below zero south of the equator.
+    """
+    def ratio(above: Column, below: Column) -> Column:
+        return F.when(below != 0, above / below).when(above == 0, 0.0)
+
+    def degrees(axis: str, positive: str, negative: str, most: int) -> Column:
+        parts = [ratio(F.get(f"{axis}_num", F.lit(i)), F.get(f"{axis}_den", F.lit(i))) / 60 ** i for i in range(3)]
+        side = F.upper(F.trim(f"{axis}_ref"))
+        value = (parts[0] + parts[1] + parts[2]) * F.when(side == positive, 1).when(side == negative, -1)
+        return F.when(F.abs(value) <= most, value)
+
+    found = photo_tags.where(F.lower("path").rlike(r"\.jpe?g$")).select(
+        F.col("path").alias("file"), "taken_at", degrees("lat", "N", "S", 90).alias("lat"), degrees("lon", "E", "W", 180).alias("lon"),
+        ratio(F.col("alt_num"), F.col("alt_den")).alias("alt")).where("lat is not null and lon is not null")
+    meridian = zone * 6 - 183.0
+    near = (F.abs(F.col("lon") - meridian) <= 45) & (F.abs("lat") <= 84)        # where the projection is exact
+    east, north = transverse_mercator(F.col("lat"), F.col("lon"), meridian)
+    return found.select("*", F.when(near, east + UTM_FALSE_EASTING).alias("easting"), F.when(near, north).alias("northing"))
+
+
+def tagged_positions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions of all photos whose tags are listed in a data folder."""
+    return tagged_positions(read_table(spark, folder, "photo_tags"))

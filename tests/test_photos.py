@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.sources.photos import gps_from_jpeg, photo_positions, utm_coordinates
+from canopy.sources.photos import gps_from_jpeg, photo_positions, tagged_positions, utm_coordinates
 
 
 def _jpeg_with_gps(lat_dms, lat_ref, lon_dms, lon_ref, alt=None):
@@ -64,3 +64,19 @@ def test_photo_positions_reads_a_folder_and_skips_untagged_files(spark):
     assert len(out) == 1 and out[0].file.endswith("a.jpg")
     assert 100000 < out[0].easting < 900000 and 1_000_000 < out[0].northing < 1_200_000
     assert out[0].lat == pytest.approx(9.9281)
+
+
+def test_positions_from_a_table_of_tags(spark):
+    """The tags are made up for the test: only the first three files have a usable position."""
+    w, d = [84, 5, 2652], [1, 1, 100]
+    rows = [("a.jpg", "N", [9, 5541160, 0], [1, 100000, 0], "W", w, d, 1150, 10), ("b.JPG", " s", [9, 30, 0], [1, 1, 1], "w", w, d, 5, 0),
+            ("c.jpeg", "N", [0, 0, 0], [1, 1, 1], "W", [81, 0, 0], [1, 1, 1], None, None),
+            ("d.png", "N", [9, 30, 0], [1, 1, 1], "W", w, d, 1, 1), ("e.jpg", None, [9, 30, 0], [1, 1, 1], "W", w, d, 1, 1),
+            ("f.jpg", "N", [9, 30, 7], [1, 1, 0], "W", w, d, 1, 1), ("g.jpg", "N", [9, 30], [1, 1], "W", w, d, 1, 1),
+            ("h.jpg", None, None, None, None, None, None, None, None), (None, "N", [99, 0, 0], [1, 1, 1], "W", w, d, 1, 1)]
+    tags = spark.createDataFrame(rows, "path string, lat_ref string, lat_num array<bigint>, lat_den array<bigint>, lon_ref string, "
+                                       "lon_num array<bigint>, lon_den array<bigint>, alt_num bigint, alt_den bigint").selectExpr("*", "null taken_at")
+    a, b, c = tagged_positions(tags).orderBy("file").collect()
+    assert (a.lat, a.lon, a.alt) == (pytest.approx(9 + 55.4116 / 60), pytest.approx(-84.0907), 115.0)
+    assert b.lat == -9.5 and b.alt is None and b.northing < 0 < a.northing
+    assert (c.easting, c.northing) == (pytest.approx(500_000), pytest.approx(0, abs=1e-6))
