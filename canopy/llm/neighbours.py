@@ -5,11 +5,15 @@ small groups that random hyperplanes cut out of the space. In each round the
 neighbours of a vector, and those that have it as a neighbour, are compared with
 each other, since neighbours of neighbours are likely neighbours; what improves a
 list enters it. A list that holds nothing but links is saturated and may grow.
-
-After each round an audit compares a fixed number of vectors with all others, and
-the rounds end once the graph holds nearly all of their links. Links then connect
-vectors to components, and within a component every pair is checked exactly, so
-that lists of bounded length lose no link of a crowded place.
+Each round also cuts the space anew, as a lone pair has no neighbours to meet by.
+
+There are as many rounds as a lone pair needs to share a group. An audit, which
+compares a fixed number of vectors with all others, then has to find nearly all
+links of the average vector in the graph, in small groups as in large ones; if
+not, the rounds go on, and in the end the search fails. Links, with those that
+only the audit found, connect vectors to components, and within a component every
+pair is checked exactly, so that lists of bounded length lose no link of a crowded
+place.
 """
 
 from __future__ import annotations
@@ -37,11 +41,11 @@ class Search:
     cosine: float = 0.9
     neighbours: int = 6          # length of a list at first
     most_neighbours: int = 48    # and of a saturated one at most
-    partitions: int = 5          # of the space by random hyperplanes, for the first lists
+    partitions: int = 5          # of the space by random hyperplanes, in each round
     group: int = 100             # vectors of such a group, about
     audited: int = 1000          # vectors whose links are counted exactly
-    recall: float = 0.98         # share of their links that ends the search
-    rounds: int = 8
+    recall: float = 0.98         # share of the links of a vector, on average, that ends the search
+    rounds: int = 8              # beyond those expected to do, before the search fails
 
 
 def packed(vector: Column, size: int) -> Column:
@@ -68,13 +72,24 @@ def links_table(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cosine": pa.array(cosine, pa.float64())})
 
 
-def first_lists(nodes: DataFrame, count: int, size: int, search: Search) -> DataFrame:
-    """Links to the closest members of each group that random hyperplanes cut out."""
-    depth = max(1, int(np.log2(max(2, count / search.group))))
+def planes_per_partition(count: int, search: Search) -> int:
+    return max(1, int(np.log2(max(2, count / search.group))))
+
+
+def expected_rounds(count: int, search: Search) -> int:
+    """Rounds in which a pair of the least cosine shares a group with a chance of ``recall``."""
+    shared = (1 - np.arccos(search.cosine) / np.pi) ** planes_per_partition(count, search)
+    partitions = np.log(max(1 - search.recall, 1e-9)) / np.log(max(1 - shared, 1e-9))
+    return max(1, int(np.ceil(partitions / search.partitions)))
+
+
+def grouped_lists(nodes: DataFrame, count: int, size: int, search: Search, turn: int) -> DataFrame:
+    """Links to the closest members of each group that random hyperplanes, others in each turn, cut out."""
+    depth = planes_per_partition(count, search)
 
     @F.pandas_udf("array<long>")
     def sides(vectors: pd.Series) -> pd.Series:
-        planes = np.random.default_rng(11).normal(size=(size, search.partitions * depth))
+        planes = np.random.default_rng(11 + turn).normal(size=(size, search.partitions * depth))
         above = (np.frombuffer(b"".join(vectors), np.float64).reshape(len(vectors), -1) @ planes > 0).reshape(len(vectors), -1, depth)
         return pd.Series(list((above * 2 ** np.arange(depth)).sum(axis=2)), dtype=object)
 
@@ -88,7 +103,7 @@ def first_lists(nodes: DataFrame, count: int, size: int, search: Search) -> Data
 
     placed = nodes.select("node", "vector", F.posexplode(sides("vector")).alias("cut", "side"))
     crowded = placed.groupBy("cut", "side").agg(F.ceil(F.count(F.lit(1)) / (4 * search.group)).alias("parts"))
-    return (placed.join(crowded, ["cut", "side"]).withColumn("part", F.pmod(F.xxhash64("node", "cut"), "parts"))
+    return (placed.join(crowded, ["cut", "side"]).withColumn("part", F.pmod(F.xxhash64("node", "cut", F.lit(turn)), "parts"))
             .groupBy("cut", "side", "part").applyInArrow(closest, LINK))
 
 
@@ -147,6 +162,21 @@ def audit(nodes: DataFrame, search: Search) -> DataFrame:
     return nodes.select("node", "vector").mapInArrow(against, LINK)
 
 
+def missed_links(truth: DataFrame, lists: DataFrame, search: Search) -> tuple[DataFrame, float]:
+    """Audited links between vectors that the lists do not connect, and the recall of the audited vectors.
+
+    Recall is the share of its links that the average vector has, in small or in
+    large groups, whichever is less; many links of a large group make up for none
+    elsewhere.
+    """
+    reached = components(lists.where(F.col("cosine") >= search.cosine).select("a", "b"))
+    checked = truth.join(reached.toDF("a", "ca"), "a", "left").join(reached.toDF("b", "cb"), "b", "left").select(
+        "a", "b", F.coalesce(F.col("ca") == F.col("cb"), F.lit(False)).alias("found"))
+    of_each = checked.groupBy("a").agg(F.avg(F.col("found").cast("int")).alias("share"), F.count(F.lit(1)).alias("links"))
+    recall = of_each.groupBy(F.col("links") > search.neighbours).agg(F.avg("share").alias("share")).agg(F.min("share")).first()[0]
+    return checked.where(~F.col("found")).select("a", "b"), 1.0 if recall is None else recall
+
+
 def counted_links(members: DataFrame, search: Search) -> DataFrame:
     """(node, links): exact number of vectors linked to each, looked for within its component.
 
@@ -193,16 +223,22 @@ def near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     count = nodes.count()
     lists = given.sparkSession.createDataFrame([], LINK)
     if count > 1:
-        truth = checkpointed(audit(nodes, search))
-        lists = checkpointed(shortened(first_lists(nodes, count, size, search), search))
-        for _ in range(search.rounds):
-            lists = checkpointed(shortened(lists.unionAll(refined(lists, nodes, search)), search))
-            reached = components(lists.where(F.col("cosine") >= search.cosine).select("a", "b"))
-            total, found = truth.join(reached.toDF("a", "ca"), "a", "left").join(reached.toDF("b", "cb"), "b", "left").agg(
-                F.count(F.lit(1)), F.count(F.when(F.col("ca") == F.col("cb"), 1))).first()
-            if found >= search.recall * total:
-                break
+        truth, enough = checkpointed(audit(nodes, search)), expected_rounds(count, search)
+        lists = checkpointed(shortened(grouped_lists(nodes, count, size, search, 0), search))
+        for turn in range(1, enough + search.rounds + 1):
+            found = refined(lists, nodes, search)
+            if turn > 1:
+                found = found.unionAll(grouped_lists(nodes, count, size, search, turn - 1))
+            lists = checkpointed(shortened(lists.unionAll(found), search))
+            if turn >= enough:
+                missed, recall = missed_links(truth, lists, search)
+                if recall >= search.recall:
+                    break
+        else:
+            raise RuntimeError(f"after {turn} rounds the search holds {recall:.1%} of the links of audited vectors, not {search.recall:.1%}")
     links = lists.where(F.col("cosine") >= search.cosine).select("a", "b")
+    if count > 1:
+        links = links.unionAll(missed)
     reached = components(links).withColumnRenamed("node", "member")
     members = nodes.join(reached, F.col("node") == F.col("member")).select("component", "node", "vector", "copies")
     links_of = counted_links(members, search)

@@ -152,6 +152,23 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(900, 904))
 
 
+def test_lone_pairs_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(5)
+    lone = rng.normal(size=(500, 64))
+    lone /= np.linalg.norm(lone, axis=1, keepdims=True)
+    aside = rng.normal(size=lone.shape)
+    aside -= (aside * lone).sum(axis=1, keepdims=True) * lone
+    partners = 0.91 * lone + (1 - 0.91 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    crowd = rng.normal(size=64) + 0.1 * rng.normal(size=(500, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([lone, partners, crowd]))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for audited in (200, 1):     # one vector alone says nothing of the pairs
+        search = neighbours.Search(group=12, partitions=3, audited=audited)
+        got = {r.vec_id: r for r in neighbours.near_vectors(vectors, search).collect()}
+        assert np.mean([got[i].component_id == got[i + 500].component_id for i in range(500)]) >= 0.98
+        assert {got[i].n_links for i in range(1000, 1500)} == {499}
+
+
 @pytest.mark.skipif(not FOLDER, reason="needs tokenizer files")
 def test_pieces_equal_the_library():
     import sentencepiece
