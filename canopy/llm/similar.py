@@ -12,8 +12,9 @@ sets form a class, and one of each class goes on:
    Sets that meet are compared exactly.
 
 A block of very many sets (copies of one text with small edits) is not held by
-one task: sets similar to its most typical member are linked at once and spread
-over chunks, and only the others are compared to every chunk.
+one task: sets similar to its most typical member are linked at once, and only the
+others are compared, with each other and with those. Both are cut into parts of
+bounded size, and each pair of parts is one piece of work.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ from pyspark.sql import functions as F
 
 from canopy.llm.arrays import common, distinct
 from canopy.llm.graph import components
-from canopy.session import run_folder
+from canopy.session import checkpointed, run_folder
 from canopy.sources.tables import read_table
 
 REMEMBERED_WORDS = 400_000
-CHUNK = 2000          # sets of a block that one task compares with each other
+CHUNK = 2000          # sets of a part; a block of no more is one piece of work
 FAN_OUT = 4
 
 
@@ -177,6 +178,25 @@ def link_sets(sets: list[np.ndarray], joined: list[bool], rule: Rule) -> list[in
     return [root(i) for i in range(len(sets))]
 
 
+def pieces_of_work(sets: DataFrame, flags: DataFrame) -> DataFrame:
+    """``sets`` with task, chunk and joined: what each task compares, at most about two parts of a large block.
+
+    ``flags`` tells of each node of a large block whether it is joined to the typical one.
+    """
+    counts = flags.groupBy("block").agg(*(F.ceil(F.count(F.when(c, 1)) / CHUNK).cast("int").alias(n)
+                                          for c, n in ((~F.col("joined"), "apart"), (F.col("joined"), "together"))))
+    parts = F.col("apart") + F.col("together")
+    own = F.when(F.col("joined"), F.col("apart") + F.pmod(F.xxhash64("node"), "together")).otherwise(F.pmod(F.xxhash64("node"), "apart"))
+    others = F.sequence(F.lit(0), F.when(F.col("joined"), F.col("apart")).otherwise(parts) - 1)
+    placed = (flags.join(counts, "block").where("apart > 0").select("node", "joined", parts.alias("parts"), own.alias("own"), F.explode(others).alias("other"))
+              .where("own <> other").select("node", "joined", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("chunk")))
+    large = F.col("size") > CHUNK
+    whole = sets.where(~large).withColumns({"joined": F.lit(False), "chunk": F.lit(0).cast("long")})
+    groups = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    return whole.withColumn("task", F.pmod(F.xxhash64("block"), F.lit(groups))).unionByName(
+        sets.where(large).join(placed, "node").withColumn("task", -F.abs(F.xxhash64("block", "chunk")) - 1))
+
+
 def similar_links(sets: DataFrame, rule: Rule) -> DataFrame:
     """Links (a, b) that connect exactly the similar sets of each block.
 
@@ -202,18 +222,11 @@ def similar_links(sets: DataFrame, rule: Rule) -> DataFrame:
             out.extend((nodes[i], nodes[members[f]]) for i, f in zip(members, first, strict=True) if members[f] != i)
         return pa.table(list(zip(*out, strict=True)) or [[], []], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    large = F.col("size") > CHUNK
-    centre = sets.where(large & (F.col("node") == F.col("typical"))).select("block", F.col("shingles").alias("centre"))
-    tested = sets.where(large).join(centre, "block").withColumn("joined", alike("shingles", "centre")).drop("centre")
-    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
-    spread = tested.withColumn("chunk", F.explode(F.when(F.col("joined"), F.array(F.pmod(F.xxhash64("node"), chunks).cast("int")))
-                                                  .otherwise(F.sequence(F.lit(0), chunks - 1))))
-    whole = sets.where(~large).withColumns({"joined": F.lit(False), "chunk": F.lit(0)})
-    groups = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    work = whole.withColumn("task", F.pmod(F.xxhash64("block"), F.lit(groups))).unionByName(
-        spread.withColumn("task", -F.abs(F.xxhash64("block", "chunk")) - 1))
-    return work.groupBy("task").applyInArrow(compare, "a long, b long").unionAll(
-        tested.where("joined").select(F.col("node").alias("a"), F.col("typical").alias("b")))
+    large = sets.where(F.col("size") > CHUNK)
+    centre = large.where(F.col("node") == F.col("typical")).select("block", F.col("shingles").alias("centre"))
+    flags = checkpointed(large.join(centre, "block").select("block", "node", "typical", alike("shingles", "centre").alias("joined")))
+    return pieces_of_work(sets, flags).groupBy("task").applyInArrow(compare, "a long, b long").unionAll(
+        flags.where("joined").select(F.col("node").alias("a"), F.col("typical").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:

@@ -136,6 +136,19 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert {g.doc_id: g.n_shingles for g in got} == {k: len(s) for k, s in sets.items()}
 
 
+def test_no_task_holds_the_whole_rest_of_a_large_block(spark, monkeypatch):
+    monkeypatch.setattr(similar, "CHUNK", 10)
+    nodes = [(1, i, 200, 0, i < 100) for i in range(200)]     # half of the block is not like its typical member
+    sets = spark.createDataFrame(nodes, "block long, node long, size long, typical long, joined boolean")
+    work = similar.pieces_of_work(sets.drop("joined"), sets.select("block", "node", "joined")).collect()
+    tasks = {}
+    for w in work:
+        tasks.setdefault(w.task, set()).add(w.node)
+    assert max(map(len, tasks.values())) <= 50
+    met = {(a, b) for t in tasks.values() for a in t for b in t}
+    assert all((a, b) in met for a in range(100, 200) for b in range(200))
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(150, 16))
