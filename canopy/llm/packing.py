@@ -20,6 +20,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,9 @@ class Words:
     def ids(self, text: str) -> bytes:
         text = text.replace("\n", " ")
         if "\u03a3" not in text and "<|" not in text:     # the tokenizer lowers letter by letter, and special tokens as they stand
-            text = text.lower()
+            lowered = text.lower()
+            if is_normalized("NFC", text) and is_normalized("NFC", lowered):     # the tokenizer composes marks before it lowers
+                text = lowered
         words = AFTER_WORD.sub(r"\1 \2 ", text).split(" ")
         try:
             return b"".join(map(self.known.__getitem__, words))

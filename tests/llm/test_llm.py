@@ -195,6 +195,14 @@ def test_pieces_equal_the_library():
         assert own.encode(text) == ids and own.decode(ids) == library.decode(ids)
 
 
+@pytest.mark.skipif(not FOLDER, reason="needs tokenizer files")
+def test_capitals_with_combining_marks_get_the_ids_of_the_tokenizer():
+    words = packing.Words(packing.word_tokenizer())
+    for text in ("T\u0308", "J\u030c", "W\u030a", "H\u0331", "A\u0308 Good T\u0308ag, Élan.", "Ärger, Good day."):
+        want = words.model.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.ids(text), np.uint32).tolist() == want
+
+
 @pytest.mark.skipif(not FOLDER, reason="needs tokenizer files")
 def test_packing_keeps_every_id_once(spark, odd_docs):
     from tokenizers import Tokenizer
