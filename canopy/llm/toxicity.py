@@ -35,6 +35,7 @@ WINDOW = 16                  # longer words are read in overlapping windows of t
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S(?!\S)){2,}")   # a word written letter by letter
 REMEMBERED_WORDS = 400_000
+SLICE = 256                  # texts whose words are held at once
 SENTENCE = r"[.!?\n]+"
 
 
@@ -256,13 +257,15 @@ def toxicity(text: Column, machine: Machine) -> Column:
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own, known = Machine(*shared.value), {}
         for texts in batches:
-            found = [words_of(t) if t else set() for t in texts]
-            new = list(set().union(*found).difference(known))
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set().union(*found))
-            known.update(zip(new, decisions(new, own).tolist(), strict=True))
-            worst = np.array([max(map(known.__getitem__, words), default=-1.0) for words in found])
+            worst = np.empty(len(texts))
+            for k in range(0, len(texts), SLICE):
+                found = [words_of(t) if t else set() for t in texts[k:k + SLICE]]
+                new = list(set().union(*found).difference(known))
+                if len(known) + len(new) > REMEMBERED_WORDS:
+                    known.clear()
+                    new = list(set().union(*found))
+                known.update(zip(new, decisions(new, own).tolist(), strict=True))
+                worst[k:k + SLICE] = [max(map(known.__getitem__, words), default=-1.0) for words in found]
             yield pd.Series(1 / (1 + np.exp(-4 * worst)))
 
     return scores(text)
