@@ -28,6 +28,7 @@ from itertools import count, permutations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ class Limits:
     symbols: str = "#$%&*|"
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed differences of 32-bit numbers. First bytes, second bytes and so on lie together, as the higher ones hardly vary."""
+    steps = np.diff(values, prepend=np.int32(0)).astype("<i4")
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view("<i4").ravel(), dtype=np.int32)
+
+
 class Shard:
     """Rows of the matrix in the making, with word numbers of their own."""
 
@@ -80,8 +92,8 @@ class Shard:
         facts = pa.StructArray.from_arrays([pa.array(x, k) for x, k in zip(zip(*self.facts, strict=True), kinds, strict=True)], names)
         words = pa.array(self.numbers, pa.binary()).cast(pa.string())
         return pa.RecordBatch.from_arrays([
-            pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(facts)], pa.int32()), facts), pa.array([ends.tobytes()]),
-            pa.array([np.concatenate(self.codes).tobytes()]), pa.array([np.concatenate(self.counts).tobytes()]),
+            pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(facts)], pa.int32()), facts), pa.array([packed(ends)]),
+            pa.array([packed(np.concatenate(self.codes))]), pa.array([packed(np.concatenate(self.counts))]),
             pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
             names=["shard", "documents", "ends", "codes", "counts", "words"])
 
@@ -115,7 +127,7 @@ def document_terms(docs: DataFrame, symbols: str = Limits.symbols) -> DataFrame:
             return pa.table({"document": [], "terms": [], "counts": []})
         ids = np.zeros(numbers.num_rows, np.int64)
         ids[numbers["code"].to_numpy()] = numbers["id"].to_numpy()
-        ends, codes, counts = (np.frombuffer(shards[c][0].as_py(), np.int32) for c in ("ends", "codes", "counts"))
+        ends, codes, counts = (unpacked(shards[c][0].as_py()) for c in ("ends", "codes", "counts"))
         bounds = pa.array(np.append(np.int32(0), ends))
         return pa.table({"document": shards["documents"].combine_chunks().flatten(),
                          "terms": pa.ListArray.from_arrays(bounds, pa.array(ids[codes])),
