@@ -30,9 +30,12 @@ from canopy.session import checkpointed
 RUN = re.compile("[a-zÀ-ÿ]+")
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 ALPHABET = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
+COLUMNS = np.zeros(256, np.int64)
+COLUMNS[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
+PIECES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))   # A-Z lowered, other ASCII blank
 CLASSES = 5                  # a letter's class is its code point modulo this
 BLOCK = 2048                 # words of a block that others are compared with
-COUNTED_WORDS = 300_000      # distinct words that a task counts before it passes them on
+COUNTED_WORDS = 200_000      # distinct words that a task counts before it passes them on
 
 
 @dataclass(frozen=True)
@@ -45,44 +48,50 @@ class Rule:
 
 
 def word_counts(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """(word, n): the words of whole texts, runs of Latin letters with A-Z in lower case. Null texts have none."""
+    """(word, n): the words of whole texts, runs of Latin letters with A-Z in lower case. Null texts have none.
+
+    Texts are first split at all ASCII signs but letters, which is fast. Only the
+    distinct pieces are then searched for runs.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        pieces = Counter()
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 for text in batch["text"].slice(k, 256).to_pylist():
-                    seen.update(RUN.findall(text.translate(LOWER).decode()))
-                if len(seen) >= COUNTED_WORDS:
-                    yield as_batch(seen)
-                    seen.clear()
-        yield as_batch(seen)
-
-    def as_batch(seen: Counter) -> pa.RecordBatch:
-        kept = [(w, n) for w, n in seen.items() if len(w) >= rule.least_letters]
+                    pieces.update(text.translate(PIECES).split())
+                if len(pieces) >= COUNTED_WORDS:
+                    yield as_batch(pieces)
+                    pieces.clear()
+        yield as_batch(pieces)
+
+    def as_batch(pieces: Counter) -> pa.RecordBatch:
+        kept = [(w, n) for piece, n in pieces.items() if len(piece) >= rule.least_letters
+                for w in ((piece.decode(),) if piece.isalpha() else RUN.findall(piece.decode())) if len(w) >= rule.least_letters]
         return pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], names=["word", "n"])
 
     texts = docs.where(F.col("text").isNotNull()).select(F.col("text").cast("binary"))
     return texts.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= rule.least_count)
 
 
-def letters(words: list[str]) -> np.ndarray:
-    """Words of one length as rows of code points, which all fit a byte."""
-    return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
+def letters(words: pa.Array) -> np.ndarray:
+    """Equally long words, a byte a letter, as rows of a matrix."""
+    bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
+    return np.frombuffer(words.buffers()[2], np.uint8)[bounds[0]:bounds[-1]].reshape(len(words), -1)
 
 
 def letter_counts(rows: np.ndarray) -> np.ndarray:
     """How often each word (row) holds each letter (column)."""
-    counts = np.zeros((len(rows), 256), np.float32)
-    np.add.at(counts, (np.repeat(np.arange(len(rows)), rows.shape[1]), rows.ravel()), 1)
-    return counts[:, [ord(c) for c in ALPHABET]]
+    places = COLUMNS[rows] + np.arange(len(rows))[:, None] * len(ALPHABET)
+    return np.bincount(places.ravel(), minlength=len(rows) * len(ALPHABET)).reshape(len(rows), -1).astype(np.float32)
 
 
 def near_pairs(shorter: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the words that one edit turns into one another; ``longer`` has equally long words or one letter more."""
     a, b = letter_counts(shorter), letter_counts(longer)
-    distance = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
-    i, j = np.nonzero(distance <= 2)
+    used = a.any(axis=0)
+    half = (a * a).sum(axis=1)[:, None] / 2 + ((b * b).sum(axis=1) / 2 - 1)
+    i, j = np.nonzero(a[:, used] @ b[:, used].T >= half)      # a squared distance of two at most
     n = shorter.shape[1]
     if longer.shape[1] == n:
         good = (shorter[i] != longer[j]).sum(axis=1) == 1
@@ -93,52 +102,29 @@ def near_pairs(shorter: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.
     return i[good], j[good]
 
 
-class Host:
-    """The block that arriving words are compared with."""
-
-    def __init__(self, key: tuple):
-        self.key, self.words, self.counts, self.rows = key, [], [], None
-
-    def links(self, words: list[str], counts: list[int], guests: bool) -> Iterator[tuple[list, list, list]]:
-        """Links with the words (word, near word, count of the near word), both ways. Words of the block join it."""
-        by_length = {}
-        for k, w in enumerate(words):
-            by_length.setdefault(len(w), []).append(k)
-        for places in by_length.values():
-            own = [words[k] for k in places]
-            rows, ns = letters(own), [counts[k] for k in places]
-            if not guests:
-                i, j = near_pairs(rows, rows)
-                yield from both_ways(own, ns, own, ns, i[i < j], j[i < j])
-            if self.words:
-                i, j = near_pairs(self.rows, rows)
-                yield from both_ways(self.words, self.counts, own, ns, i, j)
-            if not guests:
-                self.words, self.counts = self.words + own, self.counts + ns
-                self.rows = letters(self.words)
-
-
-def both_ways(a: list[str], n: list[int], b: list[str], m: list[int], i: np.ndarray, j: np.ndarray) -> Iterator[tuple[list, list, list]]:
-    i, j = i.tolist(), j.tolist()
-    if i:
-        left, right = [a[k] for k in i], [b[k] for k in j]
-        yield left + right, right + left, [m[k] for k in j] + [n[k] for k in i]
-
-
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between near words, from rows sorted by block, the words of the block itself first."""
+    """Links between near words, both ways, from rows sorted by block, the words of the block itself first."""
     host = None
     for batch in batches:
-        block, part, guest = batch["block"].to_pylist(), batch["part"].to_pylist(), batch["guest"].to_pylist()
-        keys = list(zip(block, part, guest, strict=True))
-        starts = [k for k in range(len(keys)) if k == 0 or keys[k] != keys[k - 1]]
+        keys = np.column_stack([batch[c].cast(pa.int64()).to_numpy() for c in ("block", "part", "guest", "length")])
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))).tolist()
         for k, end in zip(starts, [*starts[1:], len(keys)], strict=True):
-            if host is None or host.key != keys[k][:2]:
-                host = Host(keys[k][:2])
+            if host != tuple(keys[k, :2]):
+                host, words, counts = tuple(keys[k, :2]), pa.array([], pa.binary()), pa.array([], pa.int64())
             for at in range(k, end, BLOCK):
-                piece = batch.slice(at, min(BLOCK, end - at))
-                for found in host.links(piece["word"].to_pylist(), piece["n"].to_pylist(), keys[k][2]):
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["word", "near", "near_n"])
+                new, n = (batch[c].slice(at, min(BLOCK, end - at)) for c in ("word", "n"))
+                if not keys[k, 2]:
+                    i, j = near_pairs(letters(new), letters(new))
+                    yield both_ways(new, n, new, n, i[i < j], j[i < j])
+                if len(words):
+                    yield both_ways(words, counts, new, n, *near_pairs(letters(words), letters(new)))
+                if not keys[k, 2]:
+                    words, counts = pa.concat_arrays([words, new]), pa.concat_arrays([counts, n])
+
+
+def both_ways(a: pa.Array, n: pa.Array, b: pa.Array, m: pa.Array, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+    a, n, b, m = a.take(pa.array(i)), n.take(pa.array(i)), b.take(pa.array(j)), m.take(pa.array(j))
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(x) for x in ((a, b), (b, a), (m, n))], names=["word", "near", "near_n"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -149,21 +135,25 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     sizes = [F.length("word") - F.length(F.translate("word", "".join(c for c in ALPHABET if ord(c) % CLASSES == k), "")) for k in range(CLASSES)]
     placed = words.withColumn("cell", F.array(*sizes))
-    cells = checkpointed(placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")))
+    # The numbers are written before use, so that they stay the same when a task is run again.
+    cells = checkpointed(placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+                         .withColumn("number", F.monotonically_increasing_id()))
     # A word meets its own block, those with a letter less, and those with a letter of a later class in place of one of its own.
     steps = [[0] * CLASSES] + [[-(k == i) for k in range(CLASSES)] for i in range(CLASSES)]
     steps += [[(k == j) - (k == i) for k in range(CLASSES)] for i, j in combinations(range(CLASSES), 2)]
     to = F.array(*(F.array(*(F.col("cell")[k] + step[k] for k in range(CLASSES))) for step in steps))
-    hosts = cells.select(F.col("cell").alias("block"), F.col("parts").alias("block_parts"))
-    meets = (cells.select("cell", "parts", F.explode(to).alias("block")).join(hosts, "block")
-             .groupBy("cell", "parts").agg(F.collect_list(F.struct("block", "block_parts")).alias("blocks")))
-    own, at_home = F.pmod(F.xxhash64("word"), F.col("parts")).cast("int"), F.col("block") == F.col("cell")
-    sent = (placed.join(meets, "cell").withColumn("own", own).withColumn("b", F.explode("blocks"))
-            .select("word", "n", "cell", "own", "b.block", F.explode(F.sequence(F.lit(0), F.col("b.block_parts") - 1)).alias("part"))
-            .where(~at_home | (F.col("part") <= F.col("own")))
-            .select(F.array_join("block", " ").alias("block"), "part", (~at_home | (F.col("part") < F.col("own"))).alias("guest"), "word", "n"))
-    return (sent.repartition("block", "part").sortWithinPartitions("block", "part", "guest")
-            .mapInArrow(compared, "word string, near string, near_n long"))
+    hosts = cells.select(F.col("cell").alias("host"), F.col("number").alias("block"), F.col("parts").alias("block_parts"))
+    meets = (cells.select("cell", "parts", F.explode(to).alias("host")).join(hosts, "host").groupBy("cell", "parts")
+             .agg(F.collect_list(F.struct("block", "block_parts", (F.col("host") == F.col("cell")).alias("home"))).alias("blocks")))
+    sent = (placed.join(meets, "cell")
+            .select(F.encode("word", "ISO-8859-1").alias("word"), "n", F.length("word").alias("length"),
+                    F.pmod(F.xxhash64("word"), F.col("parts")).alias("own"), F.explode("blocks").alias("b"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("b.block_parts") - 1)).alias("part"))
+            .where(~F.col("b.home") | (F.col("part") <= F.col("own")))
+            .select("b.block", "part", (~F.col("b.home") | (F.col("part") < F.col("own"))).cast("int").alias("guest"), "length", "word", "n"))
+    links = (sent.repartition("block", "part").sortWithinPartitions("block", "part", "guest", "length")
+             .mapInArrow(compared, "word binary, near binary, near_n long"))
+    return links.select(*(F.decode(c, "ISO-8859-1").alias(c) for c in ("word", "near")), "near_n")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
