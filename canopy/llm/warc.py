@@ -45,7 +45,7 @@ RECORD = ("page_id long, url string, record_type string, payload_bytes long, pay
 class Archive:
     """Sizes of shards and files, and the date that all records carry."""
 
-    shard_bytes: int = 256_000_000
+    shard_bytes: int = 32_000_000
     file_bytes: int = 64_000_000
     least_revisited: int = 1000       # bytes of a payload from which on it is stored once
     date: str = "2000-01-01T00:00:00Z"
@@ -177,7 +177,7 @@ def write_archives(pages: DataFrame, folder: str, archive: Archive = Archive())
 
     rows = pages.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard_of(starts))
     order = ["shard", "page_id", F.col("payload").isNotNull(), "payload", "url"]
-    files = rows.repartition("shard").sortWithinPartitions(*order).mapInArrow(written, MANIFEST)
+    files = rows.repartitionById(max(len(starts), 1), "shard").sortWithinPartitions(*order).mapInArrow(written, MANIFEST)
     files.write.json(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).json(f"{folder}/manifest")
 
@@ -235,8 +235,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    manifest = spark.read.schema(MANIFEST).json(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORD)
+    manifest = spark.read.schema(MANIFEST).json(f"{folder}/manifest").select("file")
+    return manifest.repartition(min(max(manifest.count(), 1), MOST_SHARDS)).mapInArrow(read, RECORD)
 
 
 def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
