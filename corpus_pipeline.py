@@ -1,17 +1,22 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and is written as
-Parquet, so that a failed run can go on from the last finished stage:
+Parquet, so that a failed run can go on after the last finished stage. Documents
+without text or words fail the quality rules; repeated rows are near duplicates of
+each other; an empty table gives no sequences:
 
 quality rules -> toxicity -> near duplicates -> repeated passages -> packing
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import compression, packing, repeats, similar, toxicity
+from canopy.plans.storage import path_exists
 from canopy.session import run_folder
 from canopy.sources.tables import read_table
 
@@ -50,10 +55,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder and return the packed pieces."""
-    docs, place = read_table(spark, folder, "documents"), run_folder(spark, "corpus")
+def run(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` of a folder and return the packed pieces.
+
+    ``place`` is the folder for the results of the stages, a new one by default. Run
+    again with the ``place`` of a run that failed, it goes on after the last stage
+    that was finished; what an unfinished stage left behind is not read.
+    """
+    docs, place = read_table(spark, folder, "documents"), place or run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{place}/{number}")
-        docs = spark.read.parquet(f"{place}/{number}")
+        attempts = (f"{place}/{number}-{attempt}" for attempt in count())
+        out = next(a for a in attempts if path_exists(spark, f"{a}/_SUCCESS") or not path_exists(spark, a))
+        if not path_exists(spark, out):
+            stage(spark, docs, folder).write.parquet(out)
+        docs = spark.read.parquet(out)
     return docs
