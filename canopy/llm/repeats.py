@@ -34,8 +34,9 @@ from canopy.sources.tables import read_table
 LENGTH = 50                    # bytes of a string that counts as a repeat
 GRAM = 24                      # bytes of the parts whose hashes give the key
 SPREAD = LENGTH - GRAM + 1     # parts of a string, and strings that can share a key
-UNIT_BYTES = 12_000_000       # text of a unit
+UNIT_BYTES = 8_000_000       # text of a unit
 BUCKET_BYTES = 6_000_000       # text per bucket of keys
+ARRAY_BYTES = 1_000_000        # text in one suffix array, unless one key has more
 SLICE_BYTES = 1_000_000        # text hashed at once
 MIX, STEP = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 
@@ -216,6 +217,26 @@ def earliest_documents(segments: list[bytes], docs: np.ndarray) -> tuple[np.ndar
     return found, ends - sizes
 
 
+def earliest_holders(segments: list[bytes], keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each string (column) of each segment (row) the least document that holds it.
+
+    Equal strings have equal keys, so segments are searched in parts of whole keys,
+    each in a suffix array of its own.
+    """
+    order = np.argsort(keys, kind="stable")
+    sizes = np.array([len(s) for s in segments], np.int64)[order]
+    new = np.append(True, keys[order[1:]] != keys[order[:-1]])
+    part = (np.cumsum(sizes) // ARRAY_BYTES)[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    holders = np.full((len(segments), SPREAD), np.iinfo(np.int64).max)
+    for which in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+        found, begins = earliest_documents([segments[i] for i in which.tolist()], docs[which])
+        strings = np.array([len(segments[i]) - LENGTH + 1 for i in which.tolist()])
+        for bit in range(SPREAD):
+            has = strings > bit
+            holders[which[has], bit] = found[begins[has] + bit]
+    return holders
+
+
 def repeats(docs: DataFrame) -> DataFrame:
     """Documents without the passages that an earlier document holds.
 
@@ -277,13 +298,14 @@ def repeats(docs: DataFrame) -> DataFrame:
             stops = np.cumsum(n + LENGTH - 1)
             which.extend([known.setdefault(text[a:b], len(known)) for a, b in zip((stops - n - LENGTH + 1).tolist(), stops.tolist(), strict=True)])
         which, count = np.array(which), np.concatenate(counts)
-        least = np.full(len(known), np.iinfo(np.int64).max)
+        least, key = np.full(len(known), np.iinfo(np.int64).max), np.zeros(len(known), np.uint64)
         np.minimum.at(least, which, docs)
-        found, begins = earliest_documents(list(known), least)
+        key[which] = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        holders = earliest_holders(list(known), key, least)
         masks = np.zeros(len(which), np.uint32)
         for bit in range(SPREAD):
             has = np.flatnonzero(count > bit)
-            masks[has] |= (found[begins[which[has]] + bit] < docs[has]).astype(np.uint32) << np.uint32(bit)
+            masks[has] |= (holders[which[has], bit] < docs[has]).astype(np.uint32) << np.uint32(bit)
         parts = np.split(masks, np.cumsum([len(n) for n in counts])[:-1])
         return pa.table([table["bucket"], table["unit"], table["keys"], pa.array([m.tobytes() for m in parts], pa.binary())],
                         names=["bucket", "unit", "shared", "masks"])

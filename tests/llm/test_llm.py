@@ -91,7 +91,7 @@ def test_toxicity_tolerates_inserted_letters():
 
 
 def test_repeats_match_a_plain_search(spark, monkeypatch):
-    for name, size in (("UNIT_BYTES", 3000), ("BUCKET_BYTES", 4000), ("SLICE_BYTES", 700)):
+    for name, size in (("UNIT_BYTES", 3000), ("BUCKET_BYTES", 4000), ("ARRAY_BYTES", 900), ("SLICE_BYTES", 700)):
         monkeypatch.setattr(repeats, name, size)
     r = random.Random(4)
     passages = ["".join(r.choice(["ab", "the ", "é", "x\0", "aaaa", "中", "\n"]) for _ in range(40)) for _ in range(6)] + ["a" * 200]
