@@ -63,9 +63,10 @@ class Words:
     Spaces carry no ids and no token crosses them, so words are tokenised apart.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
+        self.remembered = remembered
         self.model = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         strings = self.model.decode_batch([[i] for i in range(self.model.get_vocab_size())])
@@ -73,7 +74,7 @@ class Words:
 
     def learn(self, words: set[str]) -> None:
         new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = words
         plain = {w for w in new if PLAIN.fullmatch(w)}
@@ -99,13 +100,13 @@ class Words:
 
 
 @lru_cache(maxsize=1)
-def tokenizer(path: str) -> Words:
-    return Words(path)
+def tokenizer(path: str, remembered: int) -> Words:
+    return Words(path, remembered)
 
 
-def tokenized(texts: list[str | None], path: str, layout: Layout) -> Iterator[tuple[bytes, np.ndarray]]:
+def tokenized(texts: list[str | None], path: str, layout: Layout, remembered: int = REMEMBERED_WORDS) -> Iterator[tuple[bytes, np.ndarray]]:
     """Packed ids of each text with its end id, and the places after sentences."""
-    words, end = tokenizer(path), np.uint32(layout.end_id).tobytes()
+    words, end = tokenizer(path, remembered), np.uint32(layout.end_id).tobytes()
     for text in texts:
         ids = words.ids(text or "")
         yield ids + end, np.flatnonzero(words.ends_sentence[np.frombuffer(ids, np.uint32)]) + 1
@@ -210,20 +211,21 @@ class Stream:
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def pack(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout()) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout(), remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Pieces of documents with their place in a sequence, as ``PIECES``.
 
     ``start`` counts the ids of the same document before the piece, ``offset``
     those of the same sequence; ``ids`` holds little-endian 32-bit numbers. Null
     and empty texts give the end id alone. Documents keep the order they have in
-    ``docs``; repeated rows are packed each for itself.
+    ``docs``; repeated rows are packed each for itself. A Python worker keeps the ids
+    of up to ``remembered`` words, about 200 bytes each.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         stream = Stream(layout, (context.partitionId() if context else 0) << PARTITION_BITS)
         for batch in batches:
-            found = tokenized(batch["text"].to_pylist(), tokenizer_path, layout)
+            found = tokenized(batch["text"].to_pylist(), tokenizer_path, layout, remembered)
             for doc_id, (ids, sentences) in zip(batch["doc_id"].to_pylist(), found, strict=True):
                 stream.add(doc_id, 0, len(ids) // 4, ids, sentences)
                 if stream.size >= BUFFERED_IDS and (out := stream.pack(last=False)):

@@ -34,7 +34,7 @@ DECAY = 0.5                  # discount per letter that a subsequence skips
 WINDOW = 16                  # longer words are read in overlapping windows of this many letters
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S(?!\S)){2,}")   # a word written letter by letter
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 SLICE = 256                  # texts whose words are held at once
 SENTENCE = r"[.!?\n]+"
 
