@@ -42,8 +42,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise what is left and pack it into sequences."""
-    return packing.pack(docs, packing.word_tokenizer())
+    """Tokenise what is left and pack it into sequences.
+
+    Python workers live on after the stages before, so they get to remember fewer words.
+    """
+    return packing.pack(docs, packing.word_tokenizer(), remembered=300_000)
 
 
 STAGES = [
