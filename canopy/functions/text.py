@@ -66,6 +66,12 @@ def file_year(path: str | Column) -> Column:
     return F.when(y != F.lit(""), y.cast("int"))
 
 
+def folder_year(path: str | Column) -> Column:
+    """Year of a survey file: the folder of four digits above the country's."""
+    y = F.regexp_extract(col_(path), r"(^|/)([0-9]{4})/[^/]+/", 2)
+    return F.when(y != F.lit(""), y.cast("int"))
+
+
 def file_code(path: str | Column) -> Column:
     """Contract code of a survey file: its name before the first '_', upper-cased."""
     return F.upper(F.regexp_extract(file_name(path), r"^([^_]*)", 1))
