@@ -174,10 +174,6 @@ def apply_changelog(change_requests: DataFrame, contract_loads: DataFrame) -> tu
     return outcomes.drop("change"), apply_contract_changes(current, outcomes)
 
 
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("outcome").count()
-
-
 def propagate_farmer_changes(change_requests: DataFrame, farmer_records: DataFrame) -> DataFrame:
     """Farmer-wide personal-field requests fanned out to every contract of the same farmer.
 
@@ -216,17 +212,14 @@ def apply_farmer_changes(farmer_records: DataFrame, fanned: DataFrame) -> DataFr
     return j.select(*farmer_records.columns)
 
 
-def apply_allocation_changes(allocations: DataFrame, change_requests: DataFrame) -> DataFrame:
-    """Current allocations with the last ready request per allocation field written in."""
-    req = ready_requests(change_requests).select(
-        "seq", norm_code("contract_code").alias("contract_code"), strip("target_field").alias("target_field"), "change")
-    req = req.filter(F.col("target_field").isin(*ALLOCATION_FIELDS))
+def apply_allocation_changes(allocations: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Current allocations with the applied requests on their fields written in."""
     aggs = []
     for f in ALLOCATION_FIELDS:
         hit = F.col("target_field") == f
         aggs.append(F.max(F.when(hit, F.lit(True))).alias(f"_has_{f}"))
         aggs.append(F.max_by(F.when(hit, F.col("change")), F.when(hit, F.col("seq"))).alias(f"_new_{f}"))
-    edits = req.groupBy("contract_code").agg(*aggs)
+    edits = outcomes.filter((F.col("outcome") == "applied") & F.col("target_field").isin(*ALLOCATION_FIELDS)).groupBy("contract_code").agg(*aggs)
     j = allocations.join(edits, "contract_code", "left")
     j = j.withColumn("etp_type", F.when(F.coalesce("_has_etp_type", F.lit(False)), clean_text("_new_etp_type"))
                      .otherwise(F.col("etp_type")))
@@ -236,37 +229,6 @@ def apply_allocation_changes(allocations: DataFrame, change_requests: DataFrame)
     return j.select(*allocations.columns)
 
 
-def apply_change_batch(change_requests: DataFrame, contract_loads: DataFrame, farmer_records: DataFrame,
-                       fund_allocations: DataFrame) -> dict[str, DataFrame]:
-    """The whole change job: contracts, farmers and allocations updated, allocations re-derived, outcomes.
-
-    Contract fields go to contracts, personal fields to farmers (farmer-wide
-    for reason 5), allocation fields to allocations; allocations of contracts
-    whose trees or cohort changed are re-derived from the cohort rules.
-    """
-    outcomes, contracts = apply_changelog(change_requests, contract_loads)
-    fanned = propagate_farmer_changes(change_requests, farmer_records)
-    farmers = apply_farmer_changes(farmer_records, fanned)
-    allocs = apply_allocation_changes(current_allocations(fund_allocations), change_requests)
-    synced = sync_allocation_rows(contracts, allocs)
-    req = ready_requests(change_requests).select(
-        "seq", norm_code("contract_code").alias("contract_code"), strip("target_field").alias("target_field"))
-    table = (F.when(F.col("target_field").isin(*CONTRACT_FIELDS), F.lit("contracts"))
-             .when(F.col("target_field").isin(*PERSONAL_FIELDS), F.lit("farmers"))
-             .when(F.col("target_field").isin(*ALLOCATION_FIELDS), F.lit("allocations")))
-    contract_outcome = outcomes.select("seq", F.col("outcome").alias("_co"))
-    fan_outcome = fanned.groupBy("seq").agg(F.count(F.lit(1)).alias("_reached"))
-    report = (req.join(contract_outcome, "seq", "left").join(fan_outcome, "seq", "left")
-              .withColumn("table_name", table)
-              .withColumn("outcome", F.coalesce(F.col("_co"), F.when(F.col("_reached").isNotNull(), F.lit("applied")),
-                                                F.when(F.col("target_field").isin(*PERSONAL_FIELDS), F.lit("applied_contract_only")),
-                                                F.when(F.col("target_field").isin(*ALLOCATION_FIELDS), F.lit("applied")),
-                                                F.lit("skipped_field")))
-              .select("seq", "contract_code", "target_field", "table_name", "outcome",
-                      F.coalesce("_reached", F.lit(0)).alias("contracts_reached")))
-    return {"outcomes": report, "contracts": contracts, "farmers": farmers, "allocations": synced}
-
-
 # ---------------------------------------------------------------- onboarding
 
 def onboard_contracts(onboarding_requests: DataFrame, farmer_records: DataFrame,
@@ -420,49 +382,6 @@ def conform_to_schema(onboarding_requests: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("harvest_year"))
 
 
-def import_master_sheet(sheet: DataFrame, loaded_at=None) -> dict[str, DataFrame]:
-    """Map a raw master sheet (all text, loose headers) onto contract, farmer, allocation and replacement tables.
-
-    Header whitespace is collapsed and case ignored; numbers are coerced
-    (bad values become null); rows without a code are dropped; every row is
-    stamped with ``loaded_at`` (the current time by default).
-    """
-    def key(h):
-        return " ".join(h.split()).lower()
-
-    cols = {key(c): c for c in sheet.columns}
-
-    def get(name, kind="text"):
-        c = cols.get(name)
-        if c is None:
-            return F.lit(None).cast({"text": "string", "int": "int", "date": "date"}[kind])
-        if kind == "int":
-            return int_part(c).try_cast("int")
-        if kind == "date":
-            return parse_day_first(c)
-        return clean_text(c)
-
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
-    base = sheet.withColumn("_code", norm_code(cols.get("contract_code", "contract_code"))).filter(F.col("_code").isNotNull())
-    contracts = base.select(
-        F.col("_code").alias("contract_code"), get("region").alias("region"), get("status").alias("status"),
-        get("planting_year", "int").alias("etp_year"), get("planting_year", "int").alias("planting_year"),
-        get("planting_date", "date").alias("planting_date"), get("trees_contract", "int").alias("trees_contract"),
-        get("planted", "int").alias("planted"), get("species").alias("species"), get("strain").alias("strain"),
-        get("land_location").alias("land_location"), stamp.alias("loaded_at"))
-    farmers = base.select(
-        get("farmer_number").alias("farmer_number"), get("representative").alias("representative"),
-        get("phone").alias("phone"), get("email").alias("email"), get("address").alias("address"),
-        get("shipping_address").alias("shipping_address"), get("contract_name").alias("contract_name"),
-        F.col("_code").alias("contract_code"), stamp.alias("loaded_at"))
-    allocations = base.select(F.col("_code").alias("contract_code"), get("etp_type").alias("etp_type"),
-                              get("trees_contract", "int").alias("contracted_etp"),
-                              get("planted", "int").alias("planted_etp"), stamp.alias("loaded_at"))
-    replacements = base.select(F.col("_code").alias("contract_code"), get("replaced", "int").alias("trees_replaced"),
-                               stamp.alias("loaded_at"))
-    return {"contracts": contracts, "farmers": farmers, "allocations": allocations, "replacements": replacements}
-
-
 # ---------------------------------------------------------------- allocation rules
 
 def sync_allocation_rows(contracts: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -638,11 +557,13 @@ def farmer_link_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_changelog_job(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFrame:
-    """Outcomes of the ready requests; unless a dry run, the updated contracts are written."""
+    """Outcomes of the ready requests; unless a dry run, the updated contracts and the counts per outcome are written."""
     t = Tables(spark, folder)
     outcomes, contracts = apply_changelog(t.change_requests, t.contract_loads)
     if not dry_run:
-        contracts.write.mode("overwrite").parquet(run_folder(spark, "contracts"))
+        base = run_folder(spark, "changelog")
+        contracts.write.parquet(f"{base}/contracts")
+        outcomes.groupBy("outcome").count().write.json(f"{base}/outcome_counts")
     return outcomes
 
 
@@ -651,21 +572,6 @@ def propagate_farmer_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return propagate_farmer_changes(t.change_requests, t.farmer_records)
 
 
-def apply_change_batch_job(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFrame:
-    t = Tables(spark, folder)
-    out = apply_change_batch(t.change_requests, t.contract_loads, t.farmer_records, t.fund_allocations)
-    if not dry_run:
-        base = run_folder(spark, "change-batch")
-        for name in ("contracts", "farmers", "allocations"):
-            out[name].write.mode("overwrite").parquet(f"{base}/{name}")
-    return out["outcomes"]
-
-
-def onboard_contracts_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return onboard_contracts(t.onboarding_requests, t.farmer_records, t.contract_loads)
-
-
 def attach_farmer_contracts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return attach_farmer_contracts(t.farmer_records, t.onboarding_requests).select(
@@ -701,12 +607,6 @@ def conform_to_schema_job(spark: SparkSession, folder: str) -> DataFrame:
     return conform_to_schema(Tables(spark, folder).onboarding_requests)
 
 
-def import_master_sheet_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Onboarding requests are master-sheet rows as typed by hand; map them onto the contract table."""
-    sheet = Tables(spark, folder).onboarding_requests.drop("seq", "change_in_db")
-    return import_master_sheet(sheet)["contracts"]
-
-
 def sync_allocations_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sync_allocations(t.contract_loads, t.fund_allocations)

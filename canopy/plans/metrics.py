@@ -20,9 +20,11 @@ from canopy.functions.text import clean_text, non_blank, norm_code, norm_label,
 from canopy.operators.latest import (current_contracts, current_survival_rows, latest_rows, metric_ordering,
                                      newest_metrics, with_code)
 from canopy.plans.survey import survey_trees
+from canopy.session import run_folder
 from canopy.sources.tables import Tables
 
 R2 = round_half_even
+NEW_LOAD = 2 ** 62          # rows just computed come after every numbered load
 
 
 def contract_metrics_from_trees(trees: DataFrame, filter_valid: bool = False) -> DataFrame:
@@ -169,8 +171,10 @@ def inventory_metrics(tree_records: DataFrame, catalog_entries: DataFrame, contr
     """
     from canopy.functions.dates import parse_cruise_date
     from canopy.session import checkpointed
-    # One pass of cleaning feeds both the metrics and the cruise dates.
-    trees = checkpointed(survey_trees(tree_records, catalog_entries, fill_date=True))
+    # One pass of cleaning feeds both the metrics and the cruise dates; only what they read is written.
+    trees = survey_trees(tree_records, catalog_entries, fill_date=True)
+    trees = checkpointed(trees.select("contract_code", "inventory_year", "cruise_date", "alive_tree", "dead_tree", "dbh_in", "tht_ft",
+                                      "merch_ht_ft", "doyle_bf"))
     metrics = contract_metrics_from_trees(trees)
     dates = (trees.select("contract_code", "inventory_year", parse_cruise_date("cruise_date").alias("inventory_date"))
              .filter(F.col("inventory_date").isNotNull()).distinct())
@@ -190,6 +194,20 @@ def inventory_metrics(tree_records: DataFrame, catalog_entries: DataFrame, contr
         F.lit("inventory").alias("type_of_metric"))
 
 
+def write_metrics_history(metrics: DataFrame, place: str, history: DataFrame | None = None) -> DataFrame:
+    """Write ``metrics`` as a history partitioned by year into a new folder, and read it back.
+
+    Rows of one contract, year and date are fused, also with those of an earlier
+    ``history``, whose values come first.
+    """
+    loaded = metrics.withColumn("load_seq", F.lit(NEW_LOAD))
+    if history is not None:
+        loaded = history.unionByName(loaded, allowMissingColumns=True)
+    fused = fuse_duplicate_rows(loaded)
+    fused.repartition("inventory_year").write.partitionBy("inventory_year").parquet(place)
+    return metrics.sparkSession.read.schema(fused.schema).parquet(place).select(*fused.columns)
+
+
 def duplicate_keys(metric_history: DataFrame) -> DataFrame:
     """Contract codes on more than one metrics row, with the row count and years involved."""
     df = with_code(metric_history)
@@ -211,11 +229,6 @@ def history_vs_current(metric_history: DataFrame) -> DataFrame:
         (F.col("history_rows") - F.col("current_rows")).alias("extra_rows"))
 
 
-def latest_metrics_row(metric_history: DataFrame) -> DataFrame:
-    """Newest metrics row per contract (re-exported for reports)."""
-    return newest_metrics(metric_history)
-
-
 def repair_metrics_history(metric_history: DataFrame, tree_records: DataFrame, catalog_entries: DataFrame,
                            codes: DataFrame | None = None) -> DataFrame:
     """Recompute metrics of chosen contracts from their latest survey year and rebuild the history.
@@ -301,8 +314,9 @@ def normalize_survival_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics of all surveys, written as the metrics history."""
     t = Tables(spark, folder)
-    return inventory_metrics(t.tree_records, t.catalog_entries, t.contract_loads)
+    return write_metrics_history(inventory_metrics(t.tree_records, t.catalog_entries, t.contract_loads), run_folder(spark, "metrics"))
 
 
 def duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:

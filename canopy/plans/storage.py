@@ -8,15 +8,15 @@ use a fresh folder under the session's shared work area (``spark.checkpoint.dir`
 
 from __future__ import annotations
 
-import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.text import norm_code
 from canopy.operators.latest import current_allocations, current_contracts, latest_rows, with_code
 from canopy.session import run_folder
+from canopy.sources.published import PublishedTables
 from canopy.sources.tables import Tables
 
 
@@ -101,11 +101,10 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     """
     log = []
     for name, df in tables.items():
-        target = os.path.join(folder, f"{name}__{tag}")
+        rows = Observation()
         try:
-            df.write.mode("overwrite").parquet(target)
-            n = spark.read.parquet(target).count()
-            log.append((name, f"{name}__{tag}", n, True))
+            df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(os.path.join(folder, f"{name}__{tag}"))
+            log.append((name, f"{name}__{tag}", rows.get["n"], True))
         except Exception:
             log.append((name, f"{name}__{tag}", None, False))
     entries = spark.createDataFrame(log, "source_table string, backup_table string, row_count bigint, ok boolean")
@@ -119,41 +118,48 @@ def snapshot_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_tables(spark, {n: t.get(n) for n in names}, run_folder(spark, "snapshots"), "snapshot")
 
 
-def replace_with_snapshot(spark: SparkSession, new_rows: DataFrame, table_path: str, snapshot_dir: str,
-                          tag: str) -> DataFrame:
-    """Replace the table at ``table_path`` with ``new_rows`` only after snapshotting it.
+def snapshot_of(tables: PublishedTables, name: str, snapshot_dir: str, tag: str) -> DataFrame:
+    """Snapshot a published table and return the log row; a failed snapshot is an error."""
+    log = snapshot_tables(tables.spark, {name: tables.read(name)}, snapshot_dir, tag)
+    if not log.first()["ok"]:
+        raise RuntimeError(f"snapshot of {name} failed; table left unchanged")
+    return log
+
 
-    The new rows are staged first and the table is swapped only when the
-    snapshot succeeded; otherwise it stays untouched and the error is raised.
-    Returns the snapshot log row.
+def replace_with_snapshot(tables: PublishedTables, name: str, rows: DataFrame, snapshot_dir: str, tag: str) -> DataFrame:
+    """Replace a published table by ``rows`` once it has been snapshotted, and return the log row.
+
+    The new rows are written beside the old ones, which stay readable until the new
+    version is complete and also if it never is.
     """
-    old = spark.read.parquet(table_path)
-    log = snapshot_tables(spark, {os.path.basename(table_path): old}, snapshot_dir, tag)
-    if not log.first()["ok"]:
-        raise RuntimeError(f"snapshot of {table_path} failed; table left unchanged")
-    staged = table_path + "__staged"
-    new_rows.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(table_path)
+    version, log = tables.version(), snapshot_of(tables, name, snapshot_dir, tag)
+    tables.publish({name: tables.written(name, rows)}, after=version)
     return log
 
 
-def create_table_as(spark: SparkSession, rows: DataFrame, table_path: str) -> int:
-    """Guarded create-as-select: refuses an existing target, returns the rows written."""
-    if os.path.exists(table_path):
-        raise FileExistsError(table_path)
-    rows.write.parquet(table_path)
-    return spark.read.parquet(table_path).count()
+def create_table_as(tables: PublishedTables, name: str, rows: DataFrame) -> None:
+    """Publish a new table; a name in use is refused."""
+    version = tables.version()
+    if name in tables.commit()["tables"]:
+        raise FileExistsError(name)
+    tables.publish({name: tables.written(name, rows)}, after=version)
+
+
+def drop_table(tables: PublishedTables, name: str, snapshot_dir: str, tag: str) -> DataFrame:
+    """Take a table out of the published ones once it has been snapshotted, and return the log row."""
+    version, log = tables.version(), snapshot_of(tables, name, snapshot_dir, tag)
+    tables.publish({}, dropped=(name,), after=version)
+    return log
 
 
 def replace_with_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics history copied to a table, then replaced by its fused rows behind a snapshot."""
     from canopy.plans.metrics import fuse_duplicate_rows
-    t = Tables(spark, folder)
-    base = run_folder(spark, "replace")
-    table = os.path.join(base, "metric_history")
-    create_table_as(spark, t.metric_history, table)
-    replace_with_snapshot(spark, fuse_duplicate_rows(t.metric_history), table, os.path.join(base, "snapshots"), "before_fuse")
-    return spark.read.parquet(table)
+    history, base = Tables(spark, folder).metric_history, run_folder(spark, "replace")
+    tables = PublishedTables(spark, f"{base}/tables")
+    create_table_as(tables, "metric_history", history)
+    replace_with_snapshot(tables, "metric_history", fuse_duplicate_rows(history), f"{base}/snapshots", "before_fuse")
+    return tables.read("metric_history")
 
 
 def export_tables(spark: SparkSession, metric_history: DataFrame, out_path: str) -> DataFrame:
@@ -197,8 +203,3 @@ def scan_batch_manifest(spark: SparkSession, path: str, load_log: DataFrame | No
         rows = rows.join(logged, "target", "left")
         done = done | F.coalesce(F.col("_logged"), F.lit(False))
     return rows.withColumn("completed", done).drop("_logged")
-
-
-def manifest_as_text(rows: list[dict]) -> str:
-    """Batches as one JSON document (the multi-line form the manifest reader accepts)."""
-    return json.dumps(rows, ensure_ascii=False, indent=2)
