@@ -34,6 +34,11 @@ LANES = 16384           # blocks that advance together, so that their states sta
 SYMBOL_CLASSES = 64     # 0 end of text, 1 any symbol rare in the samples, 2 not a letter
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numbers such as ½ or Ⅷ are none."""
+    return any(c.group().isalpha() for c in LETTER.finditer(text))
+
+
 @dataclass(frozen=True)
 class Sampling:
     """Bound of the labelled text an automaton is built from, per language."""
@@ -190,7 +195,7 @@ def language(text: Column, samples: Samples) -> Column:
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in batches:
             out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "bits": np.nan}, index=range(len(series)))
-            known = [i for i, t in enumerate(series) if t and LETTER.search(t)]
+            known = [i for i, t in enumerate(series) if t and has_letter(t)]
             if known and samples.languages:
                 bits = cross_entropies([series.iat[i] for i in known], samples)
                 best = np.sort(bits, axis=1)

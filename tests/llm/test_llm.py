@@ -82,6 +82,10 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == ("und" if r.doc_id == 99 else r.lang) for r in found)
 
 
+def test_numbers_are_no_letters():
+    assert not any(map(language.has_letter, ("12 34", "½ 3", "² 5", "Ⅷ 1", "① 2", "_!", ""))) and language.has_letter("½ é")
+
+
 def test_toxicity_tolerates_inserted_letters():
     clean = [w for i in range(40) for w in words(i, 50, "aeioulmnrst").split()]
     machine = toxicity.train(["vilerat", "mudbrain"], clean)
