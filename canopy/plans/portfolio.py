@@ -6,12 +6,10 @@ Every report is an aggregate of it, so it is built once and reused. Country
 columns are always Costa Rica, Guatemala, Mexico and USA: reports pivot on that
 fixed list, which needs no extra pass over the data to discover values.
 
-Month-over-month changes compare the report with a snapshot of the report as
-it stood before the report month. Snapshots are written as a long table
-partitioned by month; the change job reads the newest snapshot strictly before
-the run month. Because the master tables keep every load with its
-``loaded_at``, a snapshot for a past month can also be rebuilt from the loads
-made before that month.
+Month-over-month changes compare the report with the newest snapshot that an
+earlier run stored before the report month. The counts of a snapshot are those of
+its time: they hold the survival known then, which later surveys change. Each run
+writes its own month's snapshot, and a repeated run writes the same month anew.
 """
 
 from __future__ import annotations
@@ -21,11 +19,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.config import (COP_YEARS, COUNTRIES, FILTER_OMIT, FILTER_PENDING_PLANTING, MIXED_YEARS,
+from canopy.config import (COP_YEARS, COUNTRIES, COUNTRY_NAMES, FILTER_OMIT, FILTER_PENDING_PLANTING, MIXED_YEARS,
                            OBLIGATION_FULFILLED_UNTIL, STATUS_OUT_OF_PROGRAM)
 from canopy.functions.domain import default_pool_type, percent_label, region_from_name, survival_as_fraction
 from canopy.functions.numbers import round_half_even
-from canopy.functions.text import clean_text, is_blank, norm_label, strip
+from canopy.functions.text import clean_text, is_blank, norm_code, norm_label, strip
 from canopy.operators.dimension import bounded_broadcast
 from canopy.operators.latest import current_allocations, current_contracts, join_on_keys, newest_metrics
 from canopy.operators.ranking import grouped_mode, grouped_quantiles
@@ -313,10 +311,13 @@ def survival_by_source(contract_loads: DataFrame, metric_history: DataFrame) ->
 
 
 def region_crosstab(contract_loads: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """Counts, tree sums and sorted code lists by region, status and cohort, for a list of contracts (all by default)."""
+    """Counts, tree sums and sorted code lists by region, status and cohort, for a list of contracts.
+
+    Without codes, or with an empty list of them, all contracts count.
+    """
     cur = current_contracts(contract_loads)
-    if codes is not None:
-        cur = cur.join(codes.select(F.col("contract_code")), "contract_code", "left_semi")
+    if codes is not None and not codes.isEmpty():
+        cur = cur.join(codes.select(norm_code("contract_code").alias("contract_code")), "contract_code", "left_semi")
     g = cur.select("contract_code", region_from_name("region").alias("region"), strip("status").alias("status"),
                    "etp_year", "trees_contract")
     return g.groupBy("region", "status", "etp_year").agg(
@@ -357,7 +358,7 @@ def weighted_mean(contract_loads: DataFrame, metric_history: DataFrame) -> DataF
     j = j.filter(F.col("trees_contract") > 0).withColumn("region", F.substring("contract_code", 1, 2))
     g = j.groupBy("region").agg(F.sum(F.col("cur_survival") * F.col("trees_contract")).alias("_num"),
                                 F.sum("trees_contract").alias("_w"))
-    return g.select("region", F.when(F.col("_w") > 0, F.col("_num") / F.col("_w")).alias("weighted_survival"))
+    return g.select("region", F.when(F.col("_w") > 0, F.coalesce("_num", F.lit(0.0)) / F.col("_w")).alias("weighted_survival"))
 
 
 # ---------------------------------------------------------------- snapshots and month-over-month change
@@ -385,6 +386,13 @@ def planting_long(t3: DataFrame) -> DataFrame:
             .select("year", "metric", "x.country", "x.value"))
 
 
+def stored_snapshots(report_snapshots: DataFrame) -> DataFrame:
+    """Snapshots of earlier runs in the layout of ``snapshot_rows``, with countries as prefixes."""
+    prefix = F.create_map(*(F.lit(x) for cc, name in COUNTRY_NAMES.items() for x in (name, cc)))
+    return report_snapshots.select("report", F.col("run_month").alias("snapshot_month"), F.col("year_base").alias("year"), "metric",
+                                   prefix[F.col("country")].alias("country"), F.col("value").cast("double").alias("value"))
+
+
 def snapshot_rows(report: str, month: _dt.date, long: DataFrame) -> DataFrame:
     return long.select(F.lit(report).alias("report"), F.lit(month).cast("date").alias("snapshot_month"), "*")
 
@@ -439,10 +447,6 @@ def report_month(contract_loads: DataFrame) -> _dt.date:
     return d.replace(day=1)
 
 
-def previous_month(month: _dt.date) -> _dt.date:
-    return (month - _dt.timedelta(days=1)).replace(day=1)
-
-
 def build_reports(contract_loads, fund_allocations, metric_history, plan_targets) -> dict[str, DataFrame]:
     # Every report reads the base table (one row per contract); write it once.
     base = checkpointed(monthly_base_table(contract_loads, fund_allocations, metric_history))
@@ -450,35 +454,25 @@ def build_reports(contract_loads, fund_allocations, metric_history, plan_targets
             "trees_by_planting_year": trees_by_planting_year(base)}
 
 
-def monthly_changes(spark: SparkSession, contract_loads: DataFrame, fund_allocations: DataFrame,
-                    metric_history: DataFrame, plan_targets: DataFrame, history_path: str,
-                    run_month: _dt.date | None = None) -> dict[str, DataFrame]:
-    """Write this month's snapshot (and last month's, rebuilt from earlier loads, when absent) and compare.
+def monthly_changes(spark: SparkSession, contract_loads: DataFrame, fund_allocations: DataFrame, metric_history: DataFrame,
+                    plan_targets: DataFrame, report_snapshots: DataFrame, place: str, run_month: _dt.date | None = None) -> dict[str, DataFrame]:
+    """Compare this month's reports with the newest snapshots before it, and write this month's snapshot.
 
-    Returns the long change tables of the cohort and planting-year reports.
+    Returns the reports and the long change tables. The snapshot goes to a
+    partition per report and month under ``place``, replacing that of an earlier
+    run for the same month. Without an earlier snapshot every count is a change.
     """
     run_month = run_month or report_month(contract_loads)
-    last = previous_month(run_month)
     now = build_reports(contract_loads, fund_allocations, metric_history, plan_targets)
-    # Last month's report, rebuilt from the loads made before this month.
-    before = build_reports(as_of(contract_loads, run_month), as_of(fund_allocations, run_month),
-                           metric_history, plan_targets)
-    snaps = (snapshot_rows("cohort", last, cohort_long(before["trees_by_cohort"]))
-             .unionByName(snapshot_rows("planting", last, planting_long(before["trees_by_planting_year"])))
-             .unionByName(snapshot_rows("cohort", run_month, cohort_long(now["trees_by_cohort"])))
-             .unionByName(snapshot_rows("planting", run_month, planting_long(now["trees_by_planting_year"]))))
-    snaps.write.mode("append").partitionBy("report", "snapshot_month").parquet(history_path)
-    history = spark.read.parquet(history_path)
-    cur_cohort = history.filter((F.col("report") == "cohort") & (F.col("snapshot_month") == F.lit(run_month).cast("date"))) \
-        .drop("report", "snapshot_month").dropDuplicates(["year", "metric", "country"])
-    cur_planting = history.filter((F.col("report") == "planting") & (F.col("snapshot_month") == F.lit(run_month).cast("date"))) \
-        .drop("report", "snapshot_month").dropDuplicates(["year", "metric", "country"])
-    prev_cohort = previous_snapshot(history, "cohort", run_month).dropDuplicates(["year", "metric", "country"])
-    prev_planting = previous_snapshot(history, "planting", run_month).dropDuplicates(["year", "metric", "country"])
-    return {"cohort_change": month_change(cur_cohort, prev_cohort, "left"),
-            "planting_year_change": month_change(cur_planting, prev_planting, "full"),
-            "base": now["base"], "trees_by_cohort": now["trees_by_cohort"],
-            "trees_by_planting_year": now["trees_by_planting_year"]}
+    current = {"cohort": cohort_long(now["trees_by_cohort"]), "planting_year": planting_long(now["trees_by_planting_year"])}
+    rows = [snapshot_rows(report, run_month, long) for report, long in current.items()]
+    (rows[0].unionByName(rows[1]).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("report", "snapshot_month").parquet(place))
+    written = spark.read.parquet(place).where(F.col("snapshot_month") == F.lit(run_month).cast("date"))
+    earlier, changes = stored_snapshots(report_snapshots), {}
+    for report, how in (("cohort", "left"), ("planting_year", "full")):
+        changes[f"{report}_change"] = month_change(written.where(F.col("report") == report), previous_snapshot(earlier, report, run_month), how)
+    return now | changes
 
 
 def fill_report_gaps(report: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame:
@@ -541,7 +535,7 @@ def trees_by_planting_year_job(spark: SparkSession, folder: str) -> DataFrame:
 def _changes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     t = Tables(spark, folder)
     return monthly_changes(spark, t.contract_loads, t.fund_allocations, t.metric_history, t.plan_targets,
-                           run_folder(spark, "report-snapshots"))
+                           t.report_snapshots, run_folder(spark, "report-snapshots"))
 
 
 def cohort_change_job(spark: SparkSession, folder: str) -> DataFrame:

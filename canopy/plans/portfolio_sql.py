@@ -82,6 +82,6 @@ WEIGHTED_MEAN_SQL = f"""
 WITH c AS (SELECT * FROM ({CURRENT_CONTRACTS}) WHERE trees_contract > 0),
 s AS (SELECT contract_code, CASE WHEN survival > 1 THEN survival / 100 ELSE survival END AS sv FROM ({CURRENT_SURVIVAL}))
 SELECT substr(c.contract_code, 1, 2) AS region,
-  CASE WHEN sum(c.trees_contract) > 0 THEN sum(s.sv * c.trees_contract) / sum(c.trees_contract) END AS weighted_survival
+  CASE WHEN sum(c.trees_contract) > 0 THEN coalesce(sum(s.sv * c.trees_contract), 0) / sum(c.trees_contract) END AS weighted_survival
 FROM c LEFT JOIN s USING (contract_code) GROUP BY 1
 """

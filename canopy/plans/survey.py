@@ -111,10 +111,9 @@ def survey_trees(tree_records: DataFrame, catalog_entries: DataFrame, fill_plot:
 # ---------------------------------------------------------------- jobs
 
 def drop_blank_rows(tree_records: DataFrame) -> DataFrame:
-    """Survey rows that carry a plot, tree number or status; other blanks become null."""
+    """Survey rows that carry a plot, tree number or status, these three as stored; other blanks become null."""
     kept = tree_records.filter(~(is_blank("plot") & is_blank("tree_number") & is_blank("status")))
-    return kept.select("source_file", "source_row",
-                       *[blank_to_null(c).alias(c) for c in ("plot", "tree_number", "status", "contract_code")])
+    return kept.select("source_file", "source_row", "plot", "tree_number", "status", blank_to_null("contract_code").alias("contract_code"))
 
 
 def fill_down_headers(tree_records: DataFrame) -> DataFrame:

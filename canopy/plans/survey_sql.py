@@ -42,8 +42,7 @@ def country(x: str = "source_file") -> str:
 
 
 DROP_BLANK_ROWS_SQL = f"""
-SELECT source_file, source_row, {blank_null('plot')} AS plot, {blank_null('tree_number')} AS tree_number,
-  {blank_null('status')} AS status, {blank_null('contract_code')} AS contract_code
+SELECT source_file, source_row, plot, tree_number, status, {blank_null('contract_code')} AS contract_code
 FROM tree_records
 WHERE NOT ({is_blank('plot')} AND {is_blank('tree_number')} AND {is_blank('status')})
 """

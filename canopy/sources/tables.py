@@ -18,6 +18,10 @@ TABLE_NAMES = (
 )
 
 
+# Tables that jobs read beside them: stored reports and tags of photo files.
+SIDE_TABLES = ("report_snapshots", "photo_tags")
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -38,6 +42,6 @@ class Tables:
         return read_table(self.spark, self.folder, name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
+        if name in TABLE_NAMES + SIDE_TABLES:
             return self.get(name)
         raise AttributeError(name)
