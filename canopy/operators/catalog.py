@@ -38,7 +38,7 @@ def status_weights(catalog_entries: DataFrame) -> DataFrame:
     return bounded_broadcast(look.select(
         F.col("label_key").alias("_status_key"),
         F.coalesce(F.col("dead_value"), F.lit(0)).alias("_dead"),
-        F.coalesce(F.col("alive_value"), F.lit(0)).alias("_alive")), source=catalog_entries, factor=2)
+        F.coalesce(F.col("alive_value"), F.lit(0)).alias("_alive")))
 
 
 def with_dead_alive(df: DataFrame, catalog_entries: DataFrame, status_col: str = "status") -> DataFrame:
@@ -62,7 +62,7 @@ def with_label_ids(df: DataFrame, catalog_entries: DataFrame, columns: list[str]
     else:
         look = (label_lookup(catalog_entries, ("es",)).withColumn("_lang", F.lit("es"))
                 .unionByName(label_lookup(catalog_entries, ("en",)).withColumn("_lang", F.lit("en"))))
-    look = bounded_broadcast(look.select("catalog", "label_key", "_lang", "id"), source=catalog_entries, factor=2)
+    look = bounded_broadcast(look.select("catalog", "label_key", "_lang", "id"))
     out = df
     for c in columns:
         side = look.filter(F.col("catalog") == c).select(
@@ -70,5 +70,5 @@ def with_label_ids(df: DataFrame, catalog_entries: DataFrame, columns: list[str]
         cond = norm_label(F.col(c)) == F.col(f"_k_{c}")
         if language_col is not None:
             cond = cond & (F.col(language_col) == F.col(f"_l_{c}"))
-        out = out.join(F.broadcast(side), cond, "left").drop(f"_k_{c}", f"_l_{c}")
+        out = out.join(side, cond, "left").drop(f"_k_{c}", f"_l_{c}")
     return out

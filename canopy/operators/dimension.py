@@ -1,26 +1,20 @@
-"""Broadcasting small dimensions only behind a size check."""
+"""Small dimensions as constants of a plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) sent to every executor; beyond it the join shuffles.
+# Largest dimension (rows) that is taken into the plan and sent to every executor; beyond it the join shuffles.
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, source: DataFrame | None = None,
-                      factor: int = 1) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` as constant rows marked for broadcast, when it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large
-    input. When ``df`` is derived from a stored table with at most ``factor``
-    output rows per input row (a lookup built from a catalog), pass that table
-    as ``source``: counting a plain scan is cheaper than running the derivation
-    twice. A dimension that grows past the bound falls back to a shuffle join
-    chosen by adaptive execution.
+    It is computed once, here, however many joins use it. No more than
+    ``max_rows`` + 1 rows are fetched. A dimension that grows past the bound stays as
+    it is, and its joins are left to adaptive execution.
     """
-    probe = df if source is None else source
-    limit = max_rows if source is None else max_rows // max(factor, 1)
-    n = probe.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    rows = df.limit(max_rows + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if rows.num_rows <= max_rows else df

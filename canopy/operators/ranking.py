@@ -55,8 +55,12 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str,
 
     Returns one row per group with ``n`` and a column per entry of ``probs``.
     """
+    return quantiles_of_counts(value_counts(df, groups, value), groups, value, probs)
+
+
+def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """``grouped_quantiles`` from the result of ``value_counts``."""
     groups = list(groups)
-    counts = value_counts(df, groups, value)
     w = Window.partitionBy(*groups).orderBy(value)
     cum = (counts.withColumn("_hi", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
            .withColumn("_lo", F.col("_hi") - F.col("_cnt") + 1)
