@@ -34,7 +34,7 @@ from canopy.sources.tables import read_table
 LENGTH = 50                    # bytes of a string that counts as a repeat
 GRAM = 24                      # bytes of the parts whose hashes give the key
 SPREAD = LENGTH - GRAM + 1     # parts of a string, and strings that can share a key
-UNIT_BYTES = 8_000_000       # text of a unit
+UNIT_BYTES = 5_000_000       # text of a unit
 BUCKET_BYTES = 6_000_000       # text per bucket of keys
 ARRAY_BYTES = 1_000_000        # text in one suffix array, unless one key has more
 SLICE_BYTES = 1_000_000        # text hashed at once
@@ -217,6 +217,16 @@ def earliest_documents(segments: list[bytes], docs: np.ndarray) -> tuple[np.ndar
     return found, ends - sizes
 
 
+def covered(starts: np.ndarray) -> np.ndarray:
+    """Whether each byte lies in one of the strings that begin where ``starts`` is not 0, a slice at a time."""
+    out = np.zeros(len(starts), bool)
+    for begin in range(0, len(starts), SLICE_BYTES):
+        before = max(0, begin - LENGTH + 1)
+        total = np.append(np.zeros(LENGTH, np.int32), np.cumsum(starts[before:begin + SLICE_BYTES], dtype=np.int32))
+        out[begin:begin + SLICE_BYTES] = (total[LENGTH:] > total[:-LENGTH])[begin - before:]
+    return out
+
+
 def earliest_holders(segments: list[bytes], keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each string (column) of each segment (row) the least document that holds it.
 
@@ -322,10 +332,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         for bit in range(SPREAD):
             has = chosen[(own.count[chosen] > bit) & (masks >> np.uint32(bit) & 1).astype(bool)]
             starts[own.at[has] + bit] = 1
-        reach = np.cumsum(starts, dtype=np.int32)[:-1]
-        removed = reach.copy()
-        removed[LENGTH:] -= reach[:-LENGTH]
-        removed = removed > 0
+        removed = covered(starts[:-1])
         removed |= np.repeat(own.copy & (own.sizes >= LENGTH), own.sizes)
         begins = own.ends - own.sizes
         # Spans are cut where documents meet, so that each belongs to one.
@@ -340,7 +347,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         spans = pa.ListArray.from_arrays(pa.array(lists), pa.StructArray.from_arrays(
             [pa.array(start - begins[doc], pa.int64()), pa.array(stop - begins[doc], pa.int64())], ["start", "stop"]))
         kept = own.bytes[~removed]
-        ends = np.append(0, np.cumsum(~removed))[np.append(0, own.ends)].astype(np.int32)
+        ends = np.append(np.int32(0), np.cumsum(~removed, dtype=np.int32))[np.append(0, own.ends)]
         kept = pa.Array.from_buffers(pa.binary(), len(own.ids), [None, pa.py_buffer(ends), pa.py_buffer(kept.tobytes())])
         return pa.table({"doc_id": own.table["doc_id"], "n_bytes": own.sizes, "spans": spans, "kept": kept,
                          **{c: own.table[c] for c in ("no_text", *(f"rest_{i}" for i in range(len(others))))}})

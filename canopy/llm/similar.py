@@ -34,7 +34,7 @@ from canopy.llm.graph import components
 from canopy.session import checkpointed, run_folder
 from canopy.sources.tables import read_table
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 CHUNK = 2000          # sets of a part; a block of no more is one piece of work
 FAN_OUT = 4
 
