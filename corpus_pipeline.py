@@ -46,7 +46,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Python workers live on after the stages before, so they get to remember fewer words.
     """
-    return packing.pack(docs, packing.word_tokenizer(), remembered=300_000)
+    return packing.pack(docs, packing.word_tokenizer(), remembered=200_000)
 
 
 STAGES = [
