@@ -5,9 +5,9 @@ share, each discounted by how far it is stretched. An insult with letters put
 between its own, or written with gaps, keeps most of its subsequences and so
 stays close to the plain word.
 
-Training reads a bounded sample of labelled documents, cut into sentences. The
-most widespread words that toxic sentences hold and clean ones hardly ever are to
-blame for the label. They and the clean words closest to them are the Nyström
+Training reads a bounded sample of labelled documents, cut into sentences. Words
+that toxic sentences hold and clean ones hardly ever are to blame for the label, if
+they and their related forms explain several documents. They and the clean words closest to them are the Nyström
 landmarks and examples of a linear machine. Its kernel expansion over the landmarks is then
 summed up into one weight per subsequence, so that a word is scored without
 comparing it to any landmark. A text is as toxic as its most toxic word.
@@ -43,8 +43,10 @@ SENTENCE = r"[.!?\n]+"
 class Training:
     """Bounds of the labelled sample and settings of the machine."""
 
-    documents_per_label: int = 1500
-    toxic_words: int = 500
+    documents_per_label: int = 3000
+    toxic_words: int = 1000       # candidates
+    alike: float = 0.6            # least kernel between two forms of one toxic word
+    least_documents: int = 5      # toxic ones that only the forms of one word explain
     least_share: float = 0.25     # of the documents that hold the most widespread toxic word
     clean_words: int = 40_000
     hard_words: int = 4000        # clean words closest to toxic ones, as counterexamples
@@ -53,6 +55,7 @@ class Training:
     rounds: int = 5
     penalty: float = 100.0
     clean_weight: float = 4.0     # a clean word taken for toxic costs so many times the reverse
+    doubt: float = 0.7            # a word is toxic if its decision exceeds this; toxic examples lie at 1 and above
 
 
 @dataclass(frozen=True, eq=False)
@@ -150,21 +153,28 @@ def words_of(text: str) -> set[str]:
     return {*text.split(), *("".join(s.split()) for s in SPACED.findall(text))}
 
 
-def blamed(documents: dict[str, set[int]], least_share: float) -> list[str]:
+def blamed(documents: dict[str, set[int]], settings: Training = Training()) -> list[str]:
     """The toxic words among candidates, given which toxic documents hold each.
 
-    Taken are the words that reach ``least_share`` of the documents of the most
-    widespread one, and after them any that explains documents (two percent of
-    all, two at least) in which no word before it occurs. Words that merely recur
-    next to an insult, as in copies of one text, explain nothing more.
+    Forms of one word, alike by the kernel, count together: a rare insult with many
+    endings is found by the documents of all its forms. A family is taken if it occurs
+    in ``least_documents`` that hold no word taken before, however many toxic documents
+    there are; words that merely recur next to an insult, as in copies of one text,
+    explain nothing more. A word as widespread as ``least_share`` of the most widespread
+    one is taken as well.
     """
-    chosen, explained = [], set()
-    least = max(2, 0.02 * len(set().union(*documents.values())))
-    most = max(map(len, documents.values()), default=0)
-    for word in sorted(documents, key=lambda w: (-len(documents[w]), w)):
-        if len(documents[word]) >= max(least, least_share * most) or len(documents[word] - explained) >= least:
-            chosen.append(word)
-            explained |= documents[word]
+    words = sorted(documents, key=lambda w: (-len(documents[w]), w))
+    alike = [np.flatnonzero(row) for k in range(0, len(words), 200) for row in kernel(words, words[k:k + 200]).T >= settings.alike]
+    held = [documents[w].union(*(documents[words[j]] for j in forms)) for w, forms in zip(words, alike, strict=True)]
+    chosen, explained = set(), set()
+    for i in sorted(range(len(words)), key=lambda i: -len(held[i])):
+        if len(held[i] - explained) >= settings.least_documents:
+            chosen.update([words[i], *(words[j] for j in alike[i])])
+        elif len(documents[words[i]]) >= max(2, settings.least_share * len(documents[words[0]])):
+            chosen.add(words[i])
+        else:
+            continue
+        explained |= held[i]
     return sorted(chosen)
 
 
@@ -184,7 +194,7 @@ def train(toxic: list[str], clean: list[str], settings: Training = Training()) -
             break
         hard.update(dict.fromkeys(missed))
         landmarks.update(dict.fromkeys(clean[i] for i in missed[:settings.landmarks // 4]))
-    return machine
+    return Machine(machine.weights, machine.offset - settings.doubt)
 
 
 def fit(landmarks: list[str], toxic: list[str], clean: list[str], settings: Training) -> Machine:
@@ -243,7 +253,7 @@ def learn(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     counted = words.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("clean"), F.collect_set(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("toxic"))
     toxic = counted.where(F.size("toxic") >= F.greatest(F.lit(2), 20 * F.col("clean"))).orderBy(F.size("toxic").desc(), "word").limit(settings.toxic_words)
     clean = counted.where(20 * F.col("clean") > F.size("toxic")).orderBy(F.desc("clean"), "word").limit(settings.clean_words)
-    return train(blamed({r.word: set(r.toxic) for r in toxic.collect()}, settings.least_share), sorted(r.word for r in clean.collect()), settings)
+    return train(blamed({r.word: set(r.toxic) for r in toxic.collect()}, settings), sorted(r.word for r in clean.collect()), settings)
 
 
 def toxicity(text: Column, machine: Machine) -> Column:

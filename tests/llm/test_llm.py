@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -94,6 +96,32 @@ def test_toxicity_tolerates_inserted_letters():
     assert toxicity.words_of("so v i l e r a t you") >= {"vilerat"}
 
 
+def test_word_kernel_matches_plain_enumeration():
+    def plain(a, b):
+        def weights(word):
+            out = Counter()
+            for i, j, k in combinations(range(len(word)), 3):
+                out[word[i] + word[j] + word[k]] += toxicity.DECAY ** (k - i - 2)
+            return out
+        x, y = weights(a), weights(b)
+        dot = lambda u, v: sum(u[t] * v[t] for t in u)
+        return dot(x, y) / (dot(x, x) * dot(y, y)) ** 0.5
+    some = ["banana", "bandana", "cabana", "nab", "onomatopoeia"]
+    got = toxicity.kernel(some, some)
+    assert np.allclose(got, [[plain(a, b) for b in some] for a in some], atol=1e-5)
+
+
+def test_rare_insults_are_found_by_all_their_forms():
+    """All words are made up for the test."""
+    held = {"vilerat": set(range(100)), "copied": set(range(30)) | {900}}                   # recurs next to an insult
+    held |= {"mudbrain" + end: {200 + i, 201 + i} for i, end in enumerate(["", "s", "ed", "er", "y"])}
+    held |= {"chance": {300, 301}}                                                          # explains too little
+    assert toxicity.blamed(held) == ["copied", "mudbrain", "mudbrained", "mudbrainer", "mudbrains", "mudbrainy", "vilerat"]
+    held["copied"] = set(range(20))
+    assert "copied" not in toxicity.blamed(held)
+    assert toxicity.blamed({}) == []
+
+
 def test_repeats_match_a_plain_search(spark, monkeypatch):
     for name, size in (("UNIT_BYTES", 3000), ("BUCKET_BYTES", 4000), ("ARRAY_BYTES", 900), ("SLICE_BYTES", 700)):
         monkeypatch.setattr(repeats, name, size)
