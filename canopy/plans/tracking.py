@@ -12,7 +12,7 @@ from canopy.functions.text import clean_text, folder_year, non_blank, norm_code,
 from canopy.operators.catalog import with_dead_alive
 from canopy.operators.filldown import fill_down
 from canopy.operators.latest import current_contracts, newest_metrics, with_code
-from canopy.plans.survey import doyle, imperial_measures, unique_rows
+from canopy.plans.survey import doyle, imperial_measures
 from canopy.sources.tables import Tables
 
 # What a contract is held to; a change of any of these starts a new period.
@@ -28,9 +28,8 @@ def placed_trees(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFra
     Contract and plot are filled from the last value above in the file, else from
     the first below. Rows that lack one of the three are left out.
     """
-    rows = unique_rows(tree_records, ["contract_code", "plot", "tree_number", "status", "dbh", "tht", "merch_ht", "defect_ht", "source_unit"])
-    rows = rows.withColumns({"contract_code": norm_code("contract_code"), "plot": F.upper(clean_text("plot"))})
-    rows = fill_down(rows, "source_file", "source_row", ["contract_code", "plot"], backfill=True)
+    rows = imperial_measures(tree_records, dbh_per_in=IN_PER_CM).withColumns({"contract_code": norm_code("contract_code"), "plot": F.upper(clean_text("plot"))})
+    rows = fill_down(rows, "source_file", "source_row", ["contract_code", "plot"], backfill=True, drop_copies=True)
     rows = rows.withColumn("inventory_year", folder_year("source_file"))
     return with_dead_alive(rows.where("contract_code IS NOT NULL AND plot IS NOT NULL AND inventory_year IS NOT NULL"), catalog_entries)
 
@@ -42,7 +41,7 @@ def tree_states(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFram
     """
     rows = placed_trees(tree_records, catalog_entries).withColumn("tree", int_part("tree_number")).where("tree IS NOT NULL")
     alive, dead = F.max("alive_tree") == 1, F.max("dead_tree") == 1
-    return imperial_measures(rows, dbh_per_in=IN_PER_CM).groupBy("contract_code", "inventory_year", "plot", "tree").agg(
+    return rows.groupBy("contract_code", "inventory_year", "plot", "tree").agg(
         alive.alias("alive"), (~alive & dead).alias("dead"), F.avg("dbh_in").alias("dbh"))
 
 
