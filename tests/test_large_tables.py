@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from canopy.config import LABEL_COLUMNS
 from canopy.operators.filldown import fill_down
-from canopy.plans.survey import unique_rows
+from canopy.plans.survey import clean_tree_records, unique_rows
 
 SHEET = "source_file string, source_row long, code string, note string"
+TEXTS = ("source_sheet", "contract_code", "farmer_name", "cruise_date", "stand", "plot", "plot_coordinate", "tree_number", "defect_ht", "dbh",
+         "tht", "merch_ht", "short_note", *LABEL_COLUMNS)
+CATALOG = "catalog string, id int, name_en string, name_es string, dead_value int, alive_value int"
 
 
 def _plan(df) -> str:
@@ -27,3 +31,17 @@ def test_copies_are_dropped_without_a_table_of_rows_in_memory(spark):
     rows = unique_rows(df)
     assert rows.count() == 2
     assert "Aggregate" not in _plan(rows)
+
+
+def test_cleaned_rows_are_kept_in_columns(spark):
+    """A dead tree alone on its plot gets stand-ins up to the usual plot size."""
+    def tree(row, plot, number, status):
+        given = {"contract_code": "US0001", "plot": plot, "tree_number": number, "status": status}
+        return ("campo/2024/US/US0001_2024.xlsx", row, "imperial", *(given.get(c) for c in TEXTS))
+
+    rows = [tree(1, "1", "1", "Alive"), tree(2, "1", "2", "Alive"), tree(3, "1", "3", "Alive"), tree(4, "2", "1", "Dead")]
+    trees = spark.createDataFrame(rows, "source_file string, source_row long, source_unit string, " + ", ".join(f"{c} string" for c in TEXTS))
+    catalog = spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1), ("status", 2, "Dead", "Muerto", 1, 0)], CATALOG)
+    clean = clean_tree_records(trees, catalog)
+    assert sorted((r.source_row, r.imputed_seq) for r in clean.collect()) == [(1, 0), (2, 0), (3, 0), (4, 0), (4, 1), (4, 2)]
+    assert clean.inputFiles()
