@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from canopy.config import LABEL_COLUMNS
 from canopy.operators.filldown import fill_down
+from canopy.plans.quality import profile_table
 from canopy.plans.survey import clean_tree_records, unique_rows
 
 SHEET = "source_file string, source_row long, code string, note string"
@@ -33,6 +34,11 @@ def test_copies_are_dropped_without_a_table_of_rows_in_memory(spark):
     assert "Aggregate" not in _plan(rows)
 
 
+def test_profile_does_not_repeat_rows_per_column(spark):
+    df = spark.createDataFrame([("f", 1, "A", "x"), ("f", 2, None, "x")], SHEET)
+    assert "Expand" not in _plan(profile_table("t", df))
+
+
 def test_cleaned_rows_are_kept_in_columns(spark):
     """A dead tree alone on its plot gets stand-ins up to the usual plot size."""
     def tree(row, plot, number, status):
