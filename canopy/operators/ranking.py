@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.session import checkpointed
+from canopy.session import stored
 
 
 def numbered_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
@@ -33,8 +33,8 @@ def numbered_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range boundaries are sampled anew each time the rows are partitioned, so the
     # tagged rows are written once, and both the counts and the result read that copy.
-    tagged = checkpointed(ranged.withColumn("__rk_part", F.spark_partition_id())
-                          .withColumn("__rk_pos", F.monotonically_increasing_id()))
+    tagged = stored(ranged.withColumn("__rk_part", F.spark_partition_id())
+                    .withColumn("__rk_pos", F.monotonically_increasing_id()))
     chunks = tagged.groupBy("__rk_part", *groups).agg(F.count(F.lit(1)).alias("__rk_n"), F.min("__rk_pos").alias("__rk_first"))
     earlier = Window.partitionBy(*groups).orderBy("__rk_part").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("__rk_before", F.coalesce(F.sum("__rk_n").over(earlier), F.lit(0)))

@@ -20,7 +20,7 @@ from canopy.functions.text import clean_text, non_blank, norm_code, norm_label,
 from canopy.operators.latest import (current_contracts, current_survival_rows, latest_rows, metric_ordering,
                                      newest_metrics, with_code)
 from canopy.plans.survey import survey_trees
-from canopy.session import run_folder
+from canopy.session import run_folder, stored
 from canopy.sources.tables import Tables
 
 R2 = round_half_even
@@ -170,11 +170,10 @@ def inventory_metrics(tree_records: DataFrame, catalog_entries: DataFrame, contr
     distinct cruise date of that contract-year, as the history table expects.
     """
     from canopy.functions.dates import parse_cruise_date
-    from canopy.session import checkpointed
     # One pass of cleaning feeds both the metrics and the cruise dates; only what they read is written.
     trees = survey_trees(tree_records, catalog_entries, fill_date=True)
-    trees = checkpointed(trees.select("contract_code", "inventory_year", "cruise_date", "alive_tree", "dead_tree", "dbh_in", "tht_ft",
-                                      "merch_ht_ft", "doyle_bf"))
+    trees = stored(trees.select("contract_code", "inventory_year", "cruise_date", "alive_tree", "dead_tree", "dbh_in", "tht_ft",
+                                "merch_ht_ft", "doyle_bf"))
     metrics = contract_metrics_from_trees(trees)
     dates = (trees.select("contract_code", "inventory_year", parse_cruise_date("cruise_date").alias("inventory_date"))
              .filter(F.col("inventory_date").isNotNull()).distinct())
