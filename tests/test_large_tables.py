@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from canopy.config import LABEL_COLUMNS
+from canopy.operators import dealing
 from canopy.operators.filldown import fill_down
 from canopy.plans.quality import profile_table
 from canopy.plans.survey import clean_tree_records, unique_rows
@@ -27,6 +28,14 @@ def test_fill_down_drops_copies_in_its_only_shuffle(spark):
     assert _plan(short).count("Exchange") == 1
 
 
+def test_tasks_sort_no_more_rows_when_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 100)
+    df = spark.createDataFrame([(f"f{i // 50}", i % 50, "A" if i % 50 == 0 else None, "x") for i in range(2000)], SHEET)
+    filled = fill_down(df, "source_file", "source_row", ["code"], drop_copies=True)
+    assert filled.where("code = 'A'").count() == 2000
+    assert filled.rdd.getNumPartitions() == unique_rows(df).rdd.getNumPartitions() == 21
+
+
 def test_copies_are_dropped_without_a_table_of_rows_in_memory(spark):
     df = spark.createDataFrame([("f", 1, "A", "x"), ("f", 1, "A", "x"), ("f", 2, "A", "x")], SHEET)
     rows = unique_rows(df)
