@@ -284,13 +284,21 @@ def test_smoothed_probabilities_sum_to_one():
     assert np.allclose(perplexity.run_probabilities(model, table, asked).sum(axis=-1), 1)
 
 
+def test_frequent_characters_are_counted_in_whole_texts(spark):
+    """Also at the end of a long text, and where the language is not known."""
+    rows = [(1, "a" * 300_000 + "B b" * 200_000, "en"), (2, "z" * 350_000 + "7", None), (3, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [chr(c) for c in perplexity.frequent_characters(docs)] == ["b", "z", "a"]
+
+
 def test_sharded_perplexity_matches_a_model_in_one_place(spark, monkeypatch):
     """Small chunks, so that documents are spread over several, against counts held in one dictionary."""
     monkeypatch.setattr(perplexity, "CHUNK", 700)
     rows = [(i, words(i, 40, "abcde") if i % 4 else words(i, 40, "vwxyz"), "en") for i in range(40)] + [(40, "", "en"), (41, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in perplexity.document_perplexity(docs, docs.where("doc_id % 4 > 0")).collect()}
-    table = perplexity.symbol_table(language.sample_languages(docs).texts)
+    seen = Counter("".join(t or "" for _, t, _ in rows).replace(" ", ""))
+    table = perplexity.symbol_table([ord(c) for c in sorted(seen, key=lambda c: (-seen[c], c))])
     runs = {i: perplexity.runs_of(s, np.array([len(s)])).astype(np.int64) for i, t, _ in rows[:40] for s in [perplexity.symbols_of(t, table)]}
     known, counts = np.unique(np.concatenate([r for i, r in runs.items() if i % 4]), return_counts=True)
     shorter, heads = perplexity.endings(known)
