@@ -13,6 +13,7 @@ from canopy.operators.catalog import with_dead_alive
 from canopy.operators.filldown import fill_down
 from canopy.operators.latest import current_contracts, newest_metrics, with_code
 from canopy.plans.survey import doyle, imperial_measures
+from canopy.session import stored
 from canopy.sources.tables import Tables
 
 # What a contract is held to; a change of any of these starts a new period.
@@ -52,7 +53,7 @@ def survey_growth(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFr
     for the contract's next surveyed year. One grouping per tree then brings both
     together, so that no survey is joined with another.
     """
-    states = tree_states(tree_records, catalog_entries)
+    states = stored(tree_states(tree_records, catalog_entries))      # the surveyed years and the trees both read them
     years = states.select("contract_code", "inventory_year").distinct()
     nearby = Window.partitionBy("contract_code").orderBy("inventory_year")
     years = years.select("contract_code", "inventory_year", F.lag("inventory_year").over(nearby).alias("previous_year"),
