@@ -240,9 +240,9 @@ def repair_metrics_history(metric_history: DataFrame, tree_records: DataFrame, c
     hist = with_code(metric_history)
     if codes is None:
         codes = newest_metrics(metric_history).filter(F.col("survival").isNull()).select("contract_code")
-    trees = survey_trees(tree_records, catalog_entries).join(codes, "contract_code", "left_semi")
-    latest_year = trees.groupBy("contract_code").agg(F.max("inventory_year").alias("inventory_year"))
-    recomputed = contract_metrics_from_trees(trees.join(latest_year, ["contract_code", "inventory_year"], "left_semi"))
+    # Trees are reduced to a row per contract and year before any join, so that none of them moves for it.
+    surveys = contract_metrics(tree_records, catalog_entries).filter(F.col("inventory_year").isNotNull())
+    recomputed = stored(latest_rows(surveys.join(codes, "contract_code", "left_semi"), ["contract_code"], [F.col("inventory_year")]))
     new_rows = (recomputed
                 .select("contract_code", "inventory_year", F.lit(None).cast("date").alias("inventory_date"),
                         "total_trees", (F.col("survival") / 100).alias("survival"),
