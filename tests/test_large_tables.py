@@ -5,8 +5,11 @@ from __future__ import annotations
 from canopy.config import LABEL_COLUMNS
 from canopy.operators import dealing
 from canopy.operators.filldown import fill_down
+from canopy.plans.metrics import repair_metrics_history
 from canopy.plans.quality import profile_table
+from canopy.plans.reports import dbh_distribution_from_trees
 from canopy.plans.survey import clean_tree_records, unique_rows
+from canopy.plans.tracking import survey_growth
 
 SHEET = "source_file string, source_row long, code string, note string"
 TEXTS = ("source_sheet", "contract_code", "farmer_name", "cruise_date", "stand", "plot", "plot_coordinate", "tree_number", "defect_ht", "dbh",
@@ -36,6 +39,24 @@ def test_tasks_sort_no_more_rows_when_a_table_grows(spark, monkeypatch):
     assert filled.rdd.getNumPartitions() == unique_rows(df).rdd.getNumPartitions() == 21
 
 
+def test_diameters_of_many_trees_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    trees = spark.createDataFrame([("A", 2020, 1, float(i)) for i in range(100)], "contract_code string, inventory_year int, alive_tree int, dbh_in double")
+    figures = dbh_distribution_from_trees(trees)
+    assert [(r.n, r.median) for r in figures.collect()] == [(100, 49.5)]
+    assert "REPARTITION_BY_NUM" in _plan(figures)
+
+
+def test_surveys_are_cleaned_once(spark):
+    """Growth reads the states of trees twice, and a repair its new metrics; both are written once before."""
+    trees = spark.createDataFrame([], "source_file string, source_row long, source_unit string, " + ", ".join(f"{c} string" for c in TEXTS))
+    catalog = spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1)], CATALOG)
+    assert "_fill_bucket" not in _plan(survey_growth(trees, catalog))
+    history = spark.createDataFrame([], "contract_code string, inventory_year int, inventory_date date, survival double, total_trees long, mortality double, "
+                                        "dbh_mean double, tht_mean double, mht_mean double, doyle_bf_mean double, doyle_bf_total double, load_seq long, type_of_metric string")
+    assert "_fill_bucket" not in _plan(repair_metrics_history(history, trees, catalog))
+
+
 def test_copies_are_dropped_without_a_table_of_rows_in_memory(spark):
     df = spark.createDataFrame([("f", 1, "A", "x"), ("f", 1, "A", "x"), ("f", 2, "A", "x")], SHEET)
     rows = unique_rows(df)
