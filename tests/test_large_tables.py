@@ -8,12 +8,13 @@ from canopy.operators.filldown import fill_down
 from canopy.plans.metrics import repair_metrics_history
 from canopy.plans.quality import profile_table
 from canopy.plans.reports import dbh_distribution_from_trees
-from canopy.plans.survey import clean_tree_records, unique_rows
+from canopy.plans.survey import clean_tree_records, unique_rows, validated_override_job
 from canopy.plans.tracking import survey_growth
 
 SHEET = "source_file string, source_row long, code string, note string"
 TEXTS = ("source_sheet", "contract_code", "farmer_name", "cruise_date", "stand", "plot", "plot_coordinate", "tree_number", "defect_ht", "dbh",
          "tht", "merch_ht", "short_note", *LABEL_COLUMNS)
+TREES = "source_file string, source_row long, source_unit string, " + ", ".join(f"{c} string" for c in TEXTS)
 CATALOG = "catalog string, id int, name_en string, name_es string, dead_value int, alive_value int"
 
 
@@ -69,12 +70,29 @@ def test_profile_does_not_repeat_rows_per_column(spark):
     assert "Expand" not in _plan(profile_table("t", df))
 
 
+def tree(row, plot, number, status, code="US0001", file="US0001"):
+    given = {"contract_code": code, "plot": plot, "tree_number": number, "status": status}
+    return (f"campo/2024/US/{file}_2024.xlsx", row, "imperial", *(given.get(c) for c in TEXTS))
+
+
+def test_raw_rows_move_only_for_files_that_add_some(spark, tmp_path):
+    """Of a contract without any numbered tree, and of rows without a contract, the raw rows are taken."""
+    valid = [tree(1, "1", "1", "Alive"), tree(2, "1", "x", "Alive", None)]
+    raw = [tree(1, "1", "x", "Alive", " us0002", "US0002"), tree(2, "1", "x", "Alive", None, "US0002"), tree(3, "1", "1", "Alive", "US0001", "US0002"),
+           tree(1, "1", "1", "Alive", None, "none")]
+    spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1)], CATALOG).write.parquet(str(tmp_path / "all" / "catalog_entries.parquet"))
+    spark.read.parquet(str(tmp_path / "all" / "catalog_entries.parquet")).write.parquet(str(tmp_path / "valid" / "catalog_entries.parquet"))
+    for name, rows in (("valid", valid), ("all", valid + raw)):
+        spark.createDataFrame(rows, TREES).write.parquet(str(tmp_path / name / "tree_records.parquet"))
+    out = validated_override_job(spark, str(tmp_path / "all")).collect()
+    assert sorted((r.origin, r.contract_code or "", r.source_file[14:-10], r.source_row) for r in out) == [
+        ("raw", "", "none", 1), ("raw", "US0002", "US0002", 1), ("raw", "US0002", "US0002", 2),
+        ("validated", "US0001", "US0001", 1), ("validated", "US0001", "US0002", 3)]
+    assert "_fill_bucket" not in _plan(validated_override_job(spark, str(tmp_path / "valid")))
+
+
 def test_cleaned_rows_are_kept_in_columns(spark):
     """A dead tree alone on its plot gets stand-ins up to the usual plot size."""
-    def tree(row, plot, number, status):
-        given = {"contract_code": "US0001", "plot": plot, "tree_number": number, "status": status}
-        return ("campo/2024/US/US0001_2024.xlsx", row, "imperial", *(given.get(c) for c in TEXTS))
-
     rows = [tree(1, "1", "1", "Alive"), tree(2, "1", "2", "Alive"), tree(3, "1", "3", "Alive"), tree(4, "2", "1", "Dead")]
     trees = spark.createDataFrame(rows, "source_file string, source_row long, source_unit string, " + ", ".join(f"{c} string" for c in TEXTS))
     catalog = spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1), ("status", 2, "Dead", "Muerto", 1, 0)], CATALOG)
