@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.arrays import distinct
+from canopy.llm.arrays import among, distinct
 from canopy.sources.tables import read_table
 
 LENGTH = 50                    # bytes of a string that counts as a repeat
@@ -247,6 +247,16 @@ def earliest_holders(segments: list[bytes], keys: np.ndarray, docs: np.ndarray)
     return holders
 
 
+def shared_keys(table: pa.Table) -> pa.Table:
+    """Of one bucket's keys, those that several documents hold, for each unit that sent any."""
+    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)).astype(bool)
+               for s, k in zip(table["several"].to_pylist(), keys, strict=True)]
+    merged = np.sort(np.concatenate(keys))
+    shared = distinct(merged[1:][merged[1:] == merged[:-1]], *(k[s] for k, s in zip(keys, several, strict=True)))
+    return pa.table([table["unit"], pa.array([k[among(k, shared)].tobytes() for k in keys], pa.binary())], names=["unit", "shared"])
+
+
 def repeats(docs: DataFrame) -> DataFrame:
     """Documents without the passages that an earlier document holds.
 
@@ -273,14 +283,6 @@ def repeats(docs: DataFrame) -> DataFrame:
         return pa.table(list(zip(*rows, strict=True)) or [[]] * 4, schema=pa.schema(
             [("bucket", pa.int64()), ("unit", pa.int64()), ("keys", pa.binary()), ("several", pa.binary())]))
 
-    def shared_keys(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)).astype(bool)
-                   for s, k in zip(table["several"].to_pylist(), keys, strict=True)]
-        merged = np.sort(np.concatenate(keys))
-        shared = distinct(merged[1:][merged[1:] == merged[:-1]], *(k[s] for k, s in zip(keys, several, strict=True)))
-        return pa.table([table["unit"], pa.array([k[np.isin(k, shared)].tobytes() for k in keys], pa.binary())], names=["unit", "shared"])
-
     def shared_of(table: pa.Table) -> np.ndarray:
         return np.frombuffer(b"".join(table["shared"].drop_null().to_pylist()), np.uint64)
 

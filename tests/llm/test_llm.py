@@ -6,11 +6,13 @@ All texts are made up; words such as "vilerat" stand for insults.
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,18 @@ def test_repeats_match_a_plain_search(spark, monkeypatch):
     assert sorted((g.doc_id, sum(s.stop - s.start for s in g.spans), hashlib.sha256(g.kept).hexdigest()) for g in got) == sorted(want)
 
 
+def test_keys_of_many_units_are_looked_up_quickly():
+    """Each of many units has few keys in a bucket that holds many; going through all of them for each took minutes."""
+    keys = np.random.default_rng(1).integers(0, 2 ** 63, 400_000, dtype=np.uint64)
+    keys[200_000:] = keys[:200_000]
+    units = [np.sort(k) for k in np.split(keys, 1000)]
+    table = pa.table({"unit": range(1000), "keys": [k.tobytes() for k in units], "several": [np.packbits(np.zeros(len(k), bool)).tobytes() for k in units]})
+    begin = time.process_time()
+    got = repeats.shared_keys(table)
+    assert time.process_time() - begin < 5
+    assert got["shared"].to_pylist() == table["keys"].to_pylist()
+
+
 def linked_groups(sets, similar_enough):
     group = {k: k for k in sets}
     for _ in sets:
