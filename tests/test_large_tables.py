@@ -40,6 +40,12 @@ def test_tasks_sort_no_more_rows_when_a_table_grows(spark, monkeypatch):
     assert filled.rdd.getNumPartitions() == unique_rows(df).rdd.getNumPartitions() == 21
 
 
+def test_large_tables_are_read_without_holding_the_rows():
+    """A shuffle to over 200 tasks holds the rows of each task that writes it, so only tables beyond 400 million rows take more."""
+    assert [dealing.tasks_for(n) for n in (0, 1_000_000, 60_000_000, 360_000_000)] == [1, 5, 200, 200]
+    assert all(n / dealing.tasks_for(n) <= 2_000_000 for n in (399_999_999, 400_000_000, 5_000_000_000))
+
+
 def test_diameters_of_many_trees_are_dealt_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(dealing, "TASK_ROWS", 10)
     trees = spark.createDataFrame([("A", 2020, 1, float(i)) for i in range(100)], "contract_code string, inventory_year int, alive_tree int, dbh_in double")
