@@ -175,7 +175,10 @@ def inventory_metrics(tree_records: DataFrame, catalog_entries: DataFrame, contr
     trees = stored(trees.select("contract_code", "inventory_year", "cruise_date", "alive_tree", "dead_tree", "dbh_in", "tht_ft",
                                 "merch_ht_ft", "doyle_bf"))
     metrics = contract_metrics_from_trees(trees)
-    dates = (trees.select("contract_code", "inventory_year", parse_cruise_date("cruise_date").alias("inventory_date"))
+    # Parsing a date costs more than all else here. The distinct texts are few; written first, they are parsed once each,
+    # while Spark would move the filter on parsed dates below ``distinct`` and so parse the text of every tree.
+    texts = stored(trees.select("contract_code", "inventory_year", "cruise_date").distinct())
+    dates = (texts.select("contract_code", "inventory_year", parse_cruise_date("cruise_date").alias("inventory_date"))
              .filter(F.col("inventory_date").isNotNull()).distinct())
     dated = metrics.join(dates, ["contract_code", "inventory_year"], "left")
     cur = current_contracts(contract_loads).select("contract_code", "planting_year", "planting_date")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from canopy.config import LABEL_COLUMNS
 from canopy.operators import dealing
 from canopy.operators.filldown import fill_down
-from canopy.plans.metrics import repair_metrics_history
+from canopy.plans.metrics import inventory_metrics, repair_metrics_history
 from canopy.plans.quality import profile_table
 from canopy.plans.reports import dbh_distribution_from_trees
 from canopy.plans.survey import clean_tree_records, unique_rows, validated_override_job
@@ -105,3 +105,17 @@ def test_cleaned_rows_are_kept_in_columns(spark):
     clean = clean_tree_records(trees, catalog)
     assert sorted((r.source_row, r.imputed_seq) for r in clean.collect()) == [(1, 0), (2, 0), (3, 0), (4, 0), (4, 1), (4, 2)]
     assert clean.inputFiles()
+
+
+def test_each_date_text_is_parsed_once(spark):
+    """Parsing is the slowest step of the metrics, so it reads the distinct texts of a survey instead of all trees."""
+    given = {"contract_code": "US0001", "status": "Alive", "dbh": "9"}
+    rows = [("campo/2024/US/US0001_2024.xlsx", i, "imperial", *({**given, "cruise_date": date}.get(c) for c in TEXTS))
+            for i, date in enumerate(["02/12/2024"] * 20 + ["2024-02-12"] * 20 + ["soon"])]
+    trees = spark.createDataFrame(rows, TREES)
+    catalog = spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1)], CATALOG)
+    loads = spark.createDataFrame([], "contract_code string, planting_year int, planting_date date, loaded_at timestamp")
+    metrics = inventory_metrics(trees, catalog, loads)
+    assert [(r.total_trees, str(r.inventory_date)) for r in metrics.collect()] == [(41, "2024-02-12")]
+    inputs = [spark.read.parquet(file) for file in metrics.inputFiles()]
+    assert sum(texts.count() for texts in inputs if texts.columns == ["contract_code", "inventory_year", "cruise_date"]) == 3
