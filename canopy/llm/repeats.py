@@ -37,7 +37,7 @@ SPREAD = LENGTH - GRAM + 1     # parts of a string, and strings that can share a
 UNIT_BYTES = 5_000_000       # text of a unit
 BUCKET_BYTES = 6_000_000       # text per bucket of keys
 ARRAY_BYTES = 1_000_000        # text in one suffix array, unless one key has more
-SLICE_BYTES = 1_000_000        # text hashed at once
+SLICE_BYTES = 64_000           # text hashed at once, few enough for all steps to stay in a core's cache
 MIX, STEP = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 
 
