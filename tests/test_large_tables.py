@@ -8,7 +8,7 @@ from canopy.operators.filldown import fill_down
 from canopy.plans.metrics import inventory_metrics, repair_metrics_history
 from canopy.plans.quality import profile_table
 from canopy.plans.reports import dbh_distribution_from_trees
-from canopy.plans.survey import clean_tree_records, unique_rows, validated_override_job
+from canopy.plans.survey import clean_tree_records, impute_dead_trees, unique_rows, validated_override_job
 from canopy.plans.tracking import survey_growth
 
 SHEET = "source_file string, source_row long, code string, note string"
@@ -64,6 +64,17 @@ def test_surveys_are_cleaned_once(spark):
     assert "_fill_bucket" not in _plan(repair_metrics_history(history, trees, catalog))
 
 
+def test_plots_are_counted_once(spark):
+    """The usual plot sizes and the dead plots both come from one written copy of the plots."""
+    rows = [tree(1, " 1", "1", "Alive"), tree(2, None, "2", "Alive"), tree(2, None, "2", "Alive"), tree(3, None, " 3", None), tree(4, "2", "1", "Dead"),
+            tree(5, "3", None, "Dead"), tree(6, "4", "1", "Dead"), tree(7, "4", "1", "Dead"), tree(1, "1", "7", " dead", "US0002", "US0002"),
+            tree(1, "1", "7", "Dead", None, "none"), tree(1, None, "7", "Dead", "US0003", "US0003")]
+    catalog = spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1), ("status", 2, "Dead", "Muerto", 1, 0)], CATALOG)
+    plots = impute_dead_trees(spark.createDataFrame(rows, TREES), catalog)
+    assert sorted(map(tuple, plots.collect())) == [("US0001", "2", 3.0, 2), ("US0002", "1", None, 0)]
+    assert "_fill_bucket" not in _plan(plots)
+
+
 def test_copies_are_dropped_without_a_table_of_rows_in_memory(spark):
     df = spark.createDataFrame([("f", 1, "A", "x"), ("f", 1, "A", "x"), ("f", 2, "A", "x")], SHEET)
     rows = unique_rows(df)
