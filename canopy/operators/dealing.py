survey_growth: compare each tree's surveys in the shuffle that groups them

Symptom: survey_growth shuffled seven times as many bytes as it reads.
Evidence: After the fill-down, the tree states were shuffled three more times: to group a tree's rows of one year, to join them with the contract's surveyed years, and, counted twice, to bring two years together. On 6.06 million survey rows (0.08 GB) that came to 546 MB.
Fix: All years of a tree go to one task, where its rows are grouped and compared with the surveys before and after. The join with the surveyed years now takes the counts by contract and year, and only these are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1527 -> 1392 s, shuffle 6.66 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.27 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 612 -> 330 MB; at 6 GB of input CPU 7752 -> 6088 s, shuffle 42.12 -> 26.17 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 1.65 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 1392 -> 1164 s, shuffle 5.43 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.30 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 612 -> 363 MB.

@@ -25,3 +25,13 @@ def dealt(rows: DataFrame, *keys: str) -> DataFrame:
     """
     tasks = tasks_for(rows.count())
     return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
+def brought_together(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """``rows``, cut from a table of ``size`` rows, with all rows of a key in one task.
+
+    Groupings and windows by ``keys``, or by these and more columns, then need no shuffle
+    of their own. Tasks are bounded as in ``dealt``, so no key should hold a large share of the rows.
+    """
+    tasks = tasks_for(size)
+    return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(*keys)

@@ -10,6 +10,7 @@ from canopy.functions.domain import region_from_prefix, survival_as_fraction
 from canopy.functions.numbers import int_part
 from canopy.functions.text import clean_text, folder_year, non_blank, norm_code, norm_label, strip
 from canopy.operators.catalog import with_dead_alive
+from canopy.operators.dealing import brought_together
 from canopy.operators.filldown import fill_down
 from canopy.operators.latest import current_contracts, newest_metrics, with_code
 from canopy.plans.survey import doyle, imperial_measures
@@ -41,41 +42,57 @@ def tree_states(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFram
     A tree is alive if any of its rows says so, else dead if any does.
     """
     rows = placed_trees(tree_records, catalog_entries).withColumn("tree", int_part("tree_number")).where("tree IS NOT NULL")
+    rows = brought_together(rows, tree_records.count(), "contract_code", "plot", "tree")      # all years of a tree, for ``tree_changes``
     alive, dead = F.max("alive_tree") == 1, F.max("dead_tree") == 1
     return rows.groupBy("contract_code", "inventory_year", "plot", "tree").agg(
         alive.alias("alive"), (~alive & dead).alias("dead"), F.avg("dbh_in").alias("dbh"))
 
 
+def tree_changes(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFrame:
+    """The states of ``tree_states``, each with the years that saw the tree last and next, and with its state then.
+
+    ``gain`` is the yearly growth of the diameter since the last of them.
+    """
+    tree = Window.partitionBy("contract_code", "plot", "tree").orderBy("inventory_year")
+    last = {c: F.lag(c).over(tree) for c in ("inventory_year", "alive", "dbh")}
+    return tree_states(tree_records, catalog_entries).select(
+        "contract_code", "inventory_year", "alive", "dead", last["inventory_year"].alias("seen_last"), F.lead("inventory_year").over(tree).alias("seen_next"),
+        last["alive"].alias("alive_before"), ((F.col("dbh") - last["dbh"]) / (F.col("inventory_year") - last["inventory_year"])).alias("gain"))
+
+
 def survey_growth(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFrame:
     """What became of each contract's trees since the survey before: growth, deaths and trees not found.
 
-    Every state of a tree counts twice: for its own year, and as the state before
-    for the contract's next surveyed year. One grouping per tree then brings both
-    together, so that no survey is joined with another.
+    Trees are first counted by contract, by year and by the years that saw them last and
+    next. Only these few counts are then held against the contract's surveyed years, so
+    that no survey is joined with another.
     """
-    states = stored(tree_states(tree_records, catalog_entries))      # the surveyed years and the trees both read them
-    years = states.select("contract_code", "inventory_year").distinct()
+    before, still = F.col("alive_before"), F.col("alive_before") & F.col("alive")
+    counts = stored(tree_changes(tree_records, catalog_entries).groupBy("contract_code", "inventory_year", "seen_last", "seen_next").agg(
+        F.count_if("alive").alias("alive"), F.count_if(before).alias("alive_before"), F.count_if(still).alias("still_alive"),
+        F.count_if(before & F.col("dead")).alias("died"), F.sum(F.when(still, F.col("gain"))).alias("gain"),
+        F.count(F.when(still, F.col("gain"))).alias("measured")))      # the surveyed years and the result both read them
+    years = counts.select("contract_code", "inventory_year").distinct()
     nearby = Window.partitionBy("contract_code").orderBy("inventory_year")
     years = years.select("contract_code", "inventory_year", F.lag("inventory_year").over(nearby).alias("previous_year"),
                          F.lead("inventory_year").over(nearby).alias("next_year"))
-    seen = states.join(years, ["contract_code", "inventory_year"])
-    sides = F.array(F.struct(F.col("inventory_year").alias("year"), F.col("previous_year").alias("previous"), F.lit(True).alias("now")),
-                    F.struct(F.col("next_year").alias("year"), F.col("inventory_year").alias("previous"), F.lit(False).alias("now")))
-    sides = seen.select("contract_code", "plot", "tree", "alive", "dead", "dbh", F.explode(sides).alias("s")).where("s.year IS NOT NULL AND s.previous IS NOT NULL")
-    now = F.col("s.now")
-
-    def state(condition, column: str):
-        return F.max(F.when(condition, F.col(column)))
-
-    trees = sides.groupBy("contract_code", F.col("s.year").alias("inventory_year"), F.col("s.previous").alias("previous_year"), "plot", "tree").agg(
-        F.coalesce(state(now, "alive"), F.lit(False)).alias("alive"), F.coalesce(state(now, "dead"), F.lit(False)).alias("dead"),
-        state(~now, "alive").alias("alive_before"), (state(now, "dbh") - state(~now, "dbh")).alias("gain"))
-    before, still = F.coalesce("alive_before", F.lit(False)), F.coalesce(F.col("alive_before") & F.col("alive"), F.lit(False))
-    return trees.groupBy("contract_code", "inventory_year", "previous_year").agg(
-        F.count_if(before).alias("alive_before"), F.count_if(still).alias("still_alive"), F.count_if(before & F.col("dead")).alias("died"),
-        F.count_if(before & ~F.col("alive") & ~F.col("dead")).alias("not_found"),
-        F.count_if(F.col("alive") & F.col("alive_before").isNull()).alias("new_trees"),
-        F.avg(F.when(still, F.col("gain") / (F.col("inventory_year") - F.col("previous_year")))).alias("dbh_growth"))
+    seen = counts.join(years, ["contract_code", "inventory_year"])
+
+    followed = F.col("seen_last").eqNullSafe(F.col("previous_year"))
+    found = seen.where("previous_year IS NOT NULL").select(
+        "contract_code", "inventory_year", "previous_year", F.when(~followed, F.col("alive")).alias("new_trees"),
+        *(F.when(followed, F.col(c)).alias(c) for c in ("alive_before", "still_alive", "died", "gain", "measured")))
+    # Trees without rows in the contract's next survey count there, as alive before and as nothing else.
+    missed = seen.where("next_year IS NOT NULL AND NOT seen_next <=> next_year").select(
+        "contract_code", F.col("next_year").alias("inventory_year"), F.col("inventory_year").alias("previous_year"), F.col("alive").alias("alive_before"))
+
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return found.unionByName(missed, allowMissingColumns=True).groupBy("contract_code", "inventory_year", "previous_year").agg(
+        total("alive_before").alias("alive_before"), total("still_alive").alias("still_alive"), total("died").alias("died"),
+        (total("alive_before") - total("still_alive") - total("died")).alias("not_found"), total("new_trees").alias("new_trees"),
+        (F.sum("gain") / F.nullif(F.sum("measured"), F.lit(0))).alias("dbh_growth"))
 
 
 def survival_precision(tree_records: DataFrame, catalog_entries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from canopy.plans.metrics import inventory_metrics, repair_metrics_history
 from canopy.plans.quality import profile_table
 from canopy.plans.reports import dbh_distribution_from_trees
 from canopy.plans.survey import clean_tree_records, impute_dead_trees, unique_rows, validated_override_job
-from canopy.plans.tracking import survey_growth
+from canopy.plans.tracking import survey_growth, tree_changes
 
 SHEET = "source_file string, source_row long, code string, note string"
 TEXTS = ("source_sheet", "contract_code", "farmer_name", "cruise_date", "stand", "plot", "plot_coordinate", "tree_number", "defect_ht", "dbh",
@@ -55,7 +55,7 @@ def test_diameters_of_many_trees_are_dealt_over_more_tasks(spark, monkeypatch):
 
 
 def test_surveys_are_cleaned_once(spark):
-    """Growth reads the states of trees twice, and a repair its new metrics; both are written once before."""
+    """Growth reads its counts of trees twice, and a repair its new metrics; both are written once before."""
     trees = spark.createDataFrame([], "source_file string, source_row long, source_unit string, " + ", ".join(f"{c} string" for c in TEXTS))
     catalog = spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1)], CATALOG)
     assert "_fill_bucket" not in _plan(survey_growth(trees, catalog))
@@ -82,6 +82,13 @@ def test_copies_are_dropped_without_a_table_of_rows_in_memory(spark):
     assert "Aggregate" not in _plan(rows)
 
 
+def test_trees_are_shuffled_once_to_compare_their_surveys(spark):
+    """Besides the shuffle of the fill-down, one brings all years of a tree together."""
+    catalog = spark.createDataFrame([("status", 1, "Alive", "Vivo", 0, 1)], CATALOG)
+    changes = tree_changes(spark.createDataFrame([tree(1, "1", "1", "Alive")], TREES), catalog)
+    assert _plan(changes).count("Exchange hashpartitioning") == 2
+
+
 def test_profile_does_not_repeat_rows_per_column(spark):
     df = spark.createDataFrame([("f", 1, "A", "x"), ("f", 2, None, "x")], SHEET)
     assert "Expand" not in _plan(profile_table("t", df))

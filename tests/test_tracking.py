@@ -34,6 +34,17 @@ def test_trees_are_followed_over_skipped_years(spark, catalog):
     assert row.dbh_growth == pytest.approx((15.24 * 0.393701 - 4) / 2)
 
 
+def test_trees_missing_from_one_survey_are_compared_with_no_earlier_one(spark, catalog):
+    """Tree 2 is missing in 2020: not found then, and new in 2022. Tree 3 was known when dead, so it is not new. Rows without a plot or number count nowhere."""
+    def survey(year, *trees, plot="A"):
+        return (f"{year}/CR/CR0001_{year}.xlsx", "imperial", [("CR0001", plot, number, status, dbh) for number, status, dbh in trees])
+    surveys = [survey(2019, ("1", "Viva", "4"), ("2", "Viva", "4"), ("3", "Muerta", None), ("4", "Viva", None)),
+               survey(2020, ("1", "Viva", "5"), ("1", "Muerta", "7"), ("3", "Viva", "2"), ("4", "Viva", "2"), (None, "Viva", "2")),
+               survey(2021, ("1", "Viva", "9"), plot=None), survey(2022, ("1", "Muerta", "9"), ("2", "Viva", "9"), ("3", None, "9"), ("4", "Viva", "5"))]
+    got = sorted(map(tuple, tracking.survey_growth(trees_of(spark, surveys), catalog).collect()))
+    assert got == [("CR0001", 2020, 2019, 3, 2, 0, 1, 0, 2.0), ("CR0001", 2022, 2020, 3, 1, 1, 1, 1, 1.5)]
+
+
 def test_precision_follows_the_spread_between_plots(spark, catalog):
     plots = {"a": (3, 1), "b": (1, 1), "c": (0, 2)}
     rows = [("MX0001", plot, "1", status, None) for plot, (alive, dead) in plots.items() for status in ["Viva"] * alive + ["Muerta"] * dead]
