op4_toxicity: normalise long words together and read labelled texts once

Symptom: Scoring a text for toxicity took more CPU time than its words need.
Evidence: In a profile of 8,000 texts, half the time went to the normalisation of words. It ran some 2,500 steps on tiny arrays, once for each word of 16 letters or more. Training also read and counted the labelled texts twice, for the toxic and for the clean words.
Fix: Words of one length, and windows of long words, are normalised together, in a few steps on larger arrays; every value stays the same to the last bit. Toxic and clean words come from one query over the same counts.
Effect: at 0.6 GB of input CPU 1274 -> 505 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.21 GB, longest task 92 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10210 -> 3190 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 12.12 GB, longest task 272 -> 67 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 428 -> 301 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.36 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,6 +16,7 @@ comparing it to any landmark. A text is as toxic as its most toxic word.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -36,6 +37,7 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S(?!\S)){2,}")   # a word written letter by letter
 REMEMBERED_WORDS = 200_000
 SLICE = 256                  # texts whose words are held at once
+TOGETHER = 1000              # words or windows of one length that are normalised at once
 SENTENCE = r"[.!?\n]+"
 
 
@@ -118,17 +120,16 @@ def subsequences(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def norms(rows: np.ndarray) -> np.ndarray:
     """Square root of each word's kernel with itself, by dynamic programming over pairs of prefixes."""
     count, n = rows.shape
-    same = [[rows[:, a] == rows[:, b] for b in range(n)] for a in range(n)]
+    same = rows.T[:, None] == rows.T[None]
     before = np.ones((n + 1, n + 1, count), np.float32)
     for _ in range(2):
-        here = np.zeros((n + 1, n + 1, count), np.float32)
+        run, here = same * before[:n, :n], np.zeros((n + 1, n + 1, count), np.float32)
+        for b in range(1, n):
+            run[:, b] += DECAY * run[:, b - 1]
         for a in range(n):
-            run = np.zeros(count, np.float32)
-            for b in range(n):
-                run = DECAY * run + same[a][b] * before[a, b]
-                here[a + 1, b + 1] = DECAY * here[a, b + 1] + run
+            here[a + 1, 1:] = DECAY * here[a, 1:] + run[a]
         before = here
-    return np.sqrt(sum(same[a][b] * before[a, b] for a in range(n) for b in range(n)) + 1e-12)
+    return np.sqrt(sum((same * before[:n, :n]).reshape(n * n, count)) + 1e-12)
 
 
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
@@ -224,25 +225,29 @@ def fit(landmarks: list[str], toxic: list[str], clean: list[str], settings: Trai
 
 def decisions(words: list[str], machine: Machine) -> np.ndarray:
     """The machine's decision per word; words of under three letters get the offset."""
-    out = np.full(len(words), min(machine.offset, -1.0))
+    out, near = np.full(len(words), min(machine.offset, -1.0)), defaultdict(list)
     for which, rows in by_length(words):
+        out[which] = machine.offset
         step = max(1, 400_000 // max(1, len(triples(rows.shape[1])[1])))
         for k in range(0, len(which), step):
             found, weight = subsequences(rows[k:k + step])
             likeness = machine.weights[found] @ weight
-            near = np.flatnonzero(likeness > 0)
-            value = np.full(len(likeness), machine.offset)
-            if len(near):
-                value[near] += likeness[near] / norms(rows[k:k + step][near])
-            np.maximum.at(out, which[k:k + step], value)
+            above = np.flatnonzero(likeness > 0)
+            near[rows.shape[1]].append((which[k:k + step][above], rows[k:k + step][above], likeness[above]))
+    for parts in near.values():     # long words come one by one, but are normalised together
+        which, rows, likeness = map(np.concatenate, zip(*parts, strict=True))
+        for k in range(0, len(which), TOGETHER):
+            value = (likeness[k:k + TOGETHER] / norms(rows[k:k + TOGETHER])).astype(np.float64)
+            np.maximum.at(out, which[k:k + TOGETHER], machine.offset + value)
     return out
 
 
-def learn(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> Machine:
-    """Train on a bounded, repeatable sample of the labelled documents.
+def labelled_words(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> DataFrame:
+    """Words of a bounded, repeatable sample of the labelled documents.
 
-    Only words with their counts reach the driver: those that occur almost only
-    in toxic sampled sentences, and a fixed number of the most frequent others.
+    Those that occur almost only in toxic sampled sentences come with these documents, in
+    ``toxic``; of the others a fixed number of the most frequent, with null. Both are
+    taken from the same counts in one query, so that the texts are read once.
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     sample = known.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.documents_per_label).unionAll(
@@ -253,7 +258,13 @@ def learn(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     counted = words.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("clean"), F.collect_set(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("toxic"))
     toxic = counted.where(F.size("toxic") >= F.greatest(F.lit(2), 20 * F.col("clean"))).orderBy(F.size("toxic").desc(), "word").limit(settings.toxic_words)
     clean = counted.where(20 * F.col("clean") > F.size("toxic")).orderBy(F.desc("clean"), "word").limit(settings.clean_words)
-    return train(blamed({r.word: set(r.toxic) for r in toxic.collect()}, settings), sorted(r.word for r in clean.collect()), settings)
+    return toxic.select("word", "toxic").unionAll(clean.select("word", F.lit(None)))
+
+
+def learn(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> Machine:
+    """Train on ``labelled_words``; only these reach the driver."""
+    words = labelled_words(docs, labels, settings).collect()
+    return train(blamed({r.word: set(r.toxic) for r in words if r.toxic}, settings), sorted(r.word for r in words if not r.toxic), settings)
 
 
 def toxicity(text: Column, machine: Machine) -> Column:

@@ -113,6 +113,27 @@ def test_word_kernel_matches_plain_enumeration():
     assert np.allclose(got, [[plain(a, b) for b in some] for a in some], atol=1e-5)
 
 
+def test_long_words_are_normalised_together(monkeypatch):
+    """One step for many long words instead of one each, with the values that each has alone; short and empty words keep the offset."""
+    machine = toxicity.Machine(np.linspace(0.1, 2, toxicity.LETTERS ** 3, dtype=np.float32), -0.5)
+    some = ["", "12", "ab", "abc", *(words(i, 9).replace(" ", "") for i in range(40)), "abcdefghijklmnop", "vilerat" * 3000]
+    alone = [toxicity.decisions([w], machine)[0] for w in some]
+    calls, norms = [], toxicity.norms
+    monkeypatch.setattr(toxicity, "norms", lambda rows: calls.append(rows.shape) or norms(rows))
+    assert np.allclose(toxicity.decisions(some[:-1], machine), alone[:-1], rtol=1e-6) and len(calls) == 2
+    assert toxicity.decisions(some, machine)[-1] == pytest.approx(alone[-1], rel=1e-6)
+    assert alone[:3] == [-1, -1, -1] and len(toxicity.decisions([], machine)) == 0
+
+
+def test_labelled_texts_are_read_once(spark):
+    """Toxic and clean words come from the same counts. The words are made up; texts and labels may be null or repeated."""
+    docs = [(1, "Vilerat you. Good day"), (2, "a vilerat, good!"), (2, "a vilerat, good!"), (3, "good you"), (4, None), (5, "good vilerats"), (None, "nobody")]
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (3, 0), (4, 1), (5, None), (None, 0)], "doc_id long, toxic int")
+    chosen = toxicity.labelled_words(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    assert {r.word: r.toxic and sorted(r.toxic) for r in chosen.collect()} == {"vilerat": [1, 2], "good": None, "you": None}
+    assert chosen._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 1
+
+
 def test_rare_insults_are_found_by_all_their_forms():
     """All words are made up for the test."""
     held = {"vilerat": set(range(100)), "copied": set(range(30)) | {900}}                   # recurs next to an insult
